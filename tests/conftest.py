@@ -10,7 +10,11 @@ import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from reelrank.session import build_session  # noqa: E402
+
+def build_session(*args, **kwargs):
+    from reelrank.session import build_session as build
+    return build(*args, **kwargs)
+
 
 TABLES = ("movie_catalog", "user_ratings", "rating_events", "landed_lines", "search_requests")
 
