@@ -47,14 +47,12 @@ def title_and_year(field: str | Column, rule: str = "trailing") -> tuple[Column,
     trimmed = F.trim(raw)
     if rule in ("trailing", "any_digits"):
         pattern = TRAILING_YEAR if rule == "trailing" else ANY_DIGITS_YEAR
-        matched = trimmed.rlike(pattern)
-        title = F.when(matched, F.regexp_extract(trimmed, pattern, 1))
-        year = F.when(matched, F.regexp_extract(trimmed, pattern, 2).try_cast("int"))
+        # Without a match both groups come back empty, which the nulls below turn into a drop.
+        title = F.regexp_extract(trimmed, pattern, 1)
+        year = F.nullif(F.regexp_extract(trimmed, pattern, 2), F.lit("")).try_cast("int")
     else:
-        year_text = F.regexp_extract(trimmed, FIRST_YEAR, 1)
-        title = F.nullif(F.regexp_extract(trimmed, TITLE_BEFORE_LAST_YEAR, 1), F.lit(""))
-        year = F.when(year_text != "", year_text.try_cast("int"))
-        title = F.when(year.isNotNull(), title)
+        year = F.nullif(F.regexp_extract(trimmed, FIRST_YEAR, 1), F.lit("")).try_cast("int")
+        title = F.regexp_extract(trimmed, TITLE_BEFORE_LAST_YEAR, 1)
     return F.nullif(title, F.lit("")), year
 
 
