@@ -6,15 +6,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-# Characters that make a text field need double quotes in a result line.
-QUOTE_TRIGGERS = (";", ",", '"')
+# Characters that make a text field need double quotes: in result files (the
+# separator and the quote) and in rendered result lines (also the comma).
+FILE_QUOTE_TRIGGERS = (";", '"')
+LINE_QUOTE_TRIGGERS = (";", ",", '"')
 
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def quote_if_needed(text: str | Column, triggers=QUOTE_TRIGGERS) -> Column:
+def quote_if_needed(text: str | Column, triggers=LINE_QUOTE_TRIGGERS) -> Column:
     """Wrap text holding a trigger character in double quotes, doubling inner quotes."""
     c = _col(text)
     needs = None

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from reelrank.functions.render import decimal_text, format_line, quote_if_needed
+from reelrank.functions.render import FILE_QUOTE_TRIGGERS, LINE_QUOTE_TRIGGERS, decimal_text, format_line, quote_if_needed
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",") -> DataFrame:
@@ -30,10 +30,10 @@ def csv_view(spark: SparkSession, name: str, path: str, schema: StructType, sep:
     scan_csv(spark, path, schema, sep).createOrReplaceTempView(name)
 
 
-def render_field(df: DataFrame, name: str) -> Column:
+def render_field(df: DataFrame, name: str, triggers=LINE_QUOTE_TRIGGERS) -> Column:
     dtype = df.schema[name].dataType.simpleString()
     if dtype == "string":
-        return quote_if_needed(name)
+        return quote_if_needed(name, triggers)
     if dtype in ("double", "float") or dtype.startswith("decimal"):
         return decimal_text(name)
     return F.col(name).cast("string")
@@ -44,11 +44,12 @@ def _sort_keys(order) -> list[Column]:
             for name, d in order]
 
 
-def _rendered(df: DataFrame, fields: list[str], sep: str) -> Column:
-    return format_line([render_field(df, c) for c in fields], sep).alias("line")
+def _rendered(df: DataFrame, fields: list[str], sep: str, triggers=LINE_QUOTE_TRIGGERS) -> Column:
+    return format_line([render_field(df, c, triggers) for c in fields], sep).alias("line")
 
 
-def result_lines(df: DataFrame, fields: list[str], order, sep: str = ";") -> DataFrame:
+def result_lines(df: DataFrame, fields: list[str], order, sep: str = ";",
+                 triggers=LINE_QUOTE_TRIGGERS) -> DataFrame:
     """``line_no, line``: a header line of ``fields``, then one line per row in ``order``.
 
     ``order`` is a list of ``(column, "asc"|"desc")`` and may name unprinted columns
@@ -57,7 +58,7 @@ def result_lines(df: DataFrame, fields: list[str], order, sep: str = ";") -> Dat
     """
     numbered = df.select(
         (F.row_number().over(Window.orderBy(*_sort_keys(order))) + 1).cast("int").alias("line_no"),
-        _rendered(df, fields, sep),
+        _rendered(df, fields, sep, triggers),
     )
     header = df.sparkSession.createDataFrame([(1, sep.join(fields))], "line_no int, line string")
     return header.unionByName(numbered)
@@ -69,7 +70,7 @@ def write_single_file(df: DataFrame, path: str, fields: list[str], order, sep: s
     One shuffle into a single partition, sorted there; suits top-N results, whose
     size does not grow with the input.
     """
-    lines = result_lines(df, fields, order, sep)
+    lines = result_lines(df, fields, order, sep, FILE_QUOTE_TRIGGERS)
     lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(path)
     return path
 
@@ -82,7 +83,7 @@ def write_sorted_lines(df: DataFrame, path: str, fields: list[str], order, sep:
     """
     names = [name for name, _ in order]
     body = df.select(F.lit(1).alias("_h"), *[F.col(n).alias(f"_k{i}") for i, n in enumerate(names)],
-                     _rendered(df, fields, sep))
+                     _rendered(df, fields, sep, FILE_QUOTE_TRIGGERS))
     nullable = StructType([StructField(f.name, f.dataType, True) for f in body.schema.fields])
     header = df.sparkSession.createDataFrame(
         [tuple([0] + [None] * len(names) + [sep.join(fields)])], nullable)
@@ -91,5 +92,11 @@ def write_sorted_lines(df: DataFrame, path: str, fields: list[str], order, sep:
     return path
 
 
+def write_csv(df: DataFrame, path: str, sep: str = ";", header: bool = True) -> str:
+    """Spark's CSV writer with doubled quotes; each part file carries its own header."""
+    df.write.csv(path, sep=sep, header=header, quote='"', escape='"')
+    return path
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
