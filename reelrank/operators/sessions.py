@@ -1,26 +1,54 @@
-"""Sessions of activity: events of one user separated by more than a gap of event time."""
+"""Sessions of activity: events of one user separated by more than a gap of event time.
+
+A session starts at a user's first event and whenever the gap to the previous event
+exceeds the gap; it ends one gap after its last event.
+
+The events are range-partitioned and sorted by (user, time, tie), so even a user
+holding a large share of all events is spread over many tasks, and the sorted
+partitions are checkpointed so positions stay fixed.  Within a partition the previous
+event comes from ``lag`` over (partition, user); the first event of a user in a
+partition takes its predecessor from a small table of each (partition, user)'s last
+event.  Session numbers are running sums of session starts, offset by the starts of
+the user in earlier partitions, and sessions are then aggregated partially per task.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.session import reliable_checkpoint
+
 
 def sessionize(events: DataFrame, user: str = "user_id", time: str = "rated_at", gap_seconds: int = 1800,
-               tie: str = "event_id") -> DataFrame:
-    """``user, session_start, session_end, events, rated`` per session.
-
-    A session starts at a user's first event and whenever the gap to the previous
-    event exceeds ``gap_seconds``; it ends ``gap_seconds`` after its last event.
-    Sessions are found with ``lag`` and a running sum over the user's events in
-    time order, then aggregated (partial + final) per session.
-    """
-    w = Window.partitionBy(user).orderBy(F.col(time), F.col(tie))
-    prev = F.lag(time).over(w)
+               tie: str = "event_id", partitions: int | None = None) -> DataFrame:
+    """``user, session_start, session_end, events, rated`` per session."""
+    spark = events.sparkSession
+    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    keys = [F.col(user).asc(), F.col(time).asc(), F.col(tie).asc()]
+    frozen = reliable_checkpoint(
+        events.select(user, time, tie, "rating")
+        .repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+        .withColumn("_part", F.spark_partition_id())
+        .withColumn("_pos", F.monotonically_increasing_id()))
+
+    ends = frozen.groupBy("_part", user).agg(F.max(time).alias("_last"))
+    earlier = Window.partitionBy(user).orderBy("_part")
+    ends = ends.withColumn("_carry", F.lag("_last").over(earlier)).select("_part", user, "_carry")
+
+    local = Window.partitionBy("_part", user).orderBy("_pos")
+    prev = F.coalesce(F.lag(time).over(local), F.col("_carry"))
     gap = F.unix_micros(F.col(time)) - F.unix_micros(prev)
     starts = F.when(prev.isNull() | (gap > F.lit(gap_seconds * 1_000_000)), 1).otherwise(0)
-    numbered = events.withColumn("_start", starts).withColumn(
-        "_session", F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    flagged = reliable_checkpoint(
+        frozen.join(ends, ["_part", user]).withColumn("_start", starts)
+        .withColumn("_local", F.sum("_start").over(local.rowsBetween(Window.unboundedPreceding, 0))))
+
+    counts = flagged.groupBy("_part", user).agg(F.sum("_start").alias("_starts"))
+    before = Window.partitionBy(user).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_starts").over(before), F.lit(0)))
+    numbered = flagged.join(offsets.select("_part", user, "_offset"), ["_part", user]).withColumn(
+        "_session", F.col("_local") + F.col("_offset"))
     return numbered.groupBy(user, "_session").agg(
         F.min(time).alias("session_start"),
         (F.max(time) + F.make_interval(secs=F.lit(gap_seconds))).alias("session_end"),

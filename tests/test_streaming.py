@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import time
 
@@ -78,3 +79,36 @@ def test_hourly_counts_within_allowance(spark):
     assert got, "some hours must be emitted"
     for hour, n in got.items():
         assert 0 < n <= exact[hour]
+
+
+def brute_force_sessions(rows, gap=1800):
+    """Sessions by walking each user's events in time order."""
+    epoch = dt.datetime(1970, 1, 1)
+    out = []
+    for user in sorted({r[1] for r in rows}):
+        current = None
+        for secs, _, rating in sorted((r[2], r[0], r[3]) for r in rows if r[1] == user):
+            if current is None or secs - current[1] > gap:
+                if current:
+                    out.append((user, *current))
+                current = [secs, secs, 0, 0]
+            current[1] = secs
+            current[2] += 1
+            current[3] += rating is not None
+        out.append((user, *current))
+    return sorted((u, epoch + dt.timedelta(seconds=s), epoch + dt.timedelta(seconds=e + gap), n, k)
+                  for u, s, e, n, k in out)
+
+
+def test_sessions_split_over_many_partitions(spark):
+    from reelrank.operators.sessions import sessionize
+    # Made-up events: one heavy user spread over many range partitions, gaps around 30 minutes.
+    rows, t = [], 0
+    for i in range(400):
+        t += 1799 if i % 7 else 1801
+        rows.append((i, 1, t, None if i % 11 == 0 else 4.0))
+    rows += [(1000 + i, 2, 60 * i, 3.0) for i in range(5)]
+    df = spark.createDataFrame(rows, "event_id bigint, user_id bigint, secs long, rating double").selectExpr(
+        "event_id", "user_id", "timestamp_seconds(secs) AS rated_at", "rating")
+    got = sorted(tuple(r) for r in sessionize(df, partitions=16).collect())
+    assert got == brute_force_sessions(rows)
