@@ -114,16 +114,16 @@ def _rated(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best-rated movies per genre for every submitted search, each under its own filters and N."""
     rows = reliable_checkpoint(_rated(spark, tables_dir))
-    matches = request_matches(rows, tables.search_requests(spark, tables_dir))
-    ranked = rank_requests(matches, BEST_RATED_ORDER)
+    requests = tables.search_requests(spark, tables_dir)
+    ranked = rank_requests(request_matches(rows, requests), BEST_RATED_ORDER, requests)
     return ranked.select("request_id", "genre", "title", "year", "rating", "rank")
 
 
 def newest_for_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest movies per genre for every submitted search, rated or not."""
     rows = reliable_checkpoint(clean_movies(tables.movie_catalog(spark, tables_dir)))
-    matches = request_matches(rows, tables.search_requests(spark, tables_dir))
-    ranked = rank_requests(matches, NEWEST_ORDER)
+    requests = tables.search_requests(spark, tables_dir)
+    ranked = rank_requests(request_matches(rows, requests), NEWEST_ORDER, requests)
     return ranked.select("request_id", "genre", "rank", "title", "year")
 
 
