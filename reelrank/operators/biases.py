@@ -8,8 +8,9 @@ Ratings are first folded into one row per (user, movie) with their sum and count
 and that table is stored twice, hash-partitioned by user and by movie.  A sweep
 joins each copy with the bias table of its own key and aggregates the
 contributions on the other key, combining them map-side first, so a hot movie or a
-heavy rater adds one partial row per task.  Each sweep's bias tables are
-checkpointed, so lineage stays one sweep long.
+heavy rater adds one partial row per task.  Sweeps stay lazy between reliable
+checkpoints taken every few sweeps, so each stretch runs as one job of shuffle
+stages and lineage never grows past that many sweeps.
 """
 
 from __future__ import annotations
@@ -27,27 +28,33 @@ def rating_pairs(ratings: DataFrame) -> DataFrame:
         F.sum(F.col("rating").cast("double")).alias("s"), F.count(F.lit(1)).alias("c"))
 
 
+def _settle(df: DataFrame, sweep: int, every: int) -> DataFrame:
+    """Every ``every`` sweeps, cut the lineage of a sweep's table with a reliable checkpoint."""
+    return reliable_checkpoint(df) if sweep % every == 0 else df
+
+
 def fit_biases(ratings: DataFrame, sweeps: int = 10, movie_damping: float = 25.0, user_damping: float = 10.0,
-               partitions: int | None = None) -> tuple[float, DataFrame, DataFrame]:
+               partitions: int | None = None, checkpoint_every: int = 5) -> tuple[float, DataFrame, DataFrame]:
     """``(mu, movie_biases[movie_id, ratings, movie_bias], user_biases[user_id, user_bias])``."""
     spark = ratings.sparkSession
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    pairs = rating_pairs(ratings)
+    pairs = reliable_checkpoint(rating_pairs(ratings))
     totals = pairs.agg(F.sum("s").alias("s"), F.sum("c").alias("c")).first()
     mu = float(totals["s"]) / float(totals["c"]) if totals["c"] else 0.0
     by_user = reliable_checkpoint(pairs.repartition(parts, "user_id"))
     by_movie = reliable_checkpoint(pairs.repartition(parts, "movie_id"))
-    movie_counts = by_movie.groupBy("movie_id").agg(F.sum("c").alias("ratings"))
-    user_biases = by_user.groupBy("user_id").agg(F.lit(0.0).alias("user_bias"))
-    movie_biases = movie_counts.withColumn("movie_bias", F.lit(0.0))
-    for _ in range(sweeps):
+    user_biases = by_user.select("user_id").distinct().withColumn("user_bias", F.lit(0.0))
+    movie_biases = None
+    for sweep in range(1, sweeps + 1):
         contrib = by_user.join(user_biases, "user_id").select(
             "movie_id", (F.col("s") - F.col("c") * (F.lit(mu) + F.col("user_bias"))).alias("r"), "c")
-        movie_biases = reliable_checkpoint(
-            contrib.groupBy("movie_id").agg(
-                F.sum("c").alias("ratings"), (F.sum("r") / (F.lit(movie_damping) + F.sum("c"))).alias("movie_bias")))
+        movie_biases = _settle(contrib.groupBy("movie_id").agg(
+            F.sum("c").alias("ratings"), (F.sum("r") / (F.lit(movie_damping) + F.sum("c"))).alias("movie_bias")),
+            sweep, checkpoint_every)
         contrib = by_movie.join(movie_biases.select("movie_id", "movie_bias"), "movie_id").select(
             "user_id", (F.col("s") - F.col("c") * (F.lit(mu) + F.col("movie_bias"))).alias("r"), "c")
-        user_biases = reliable_checkpoint(
-            contrib.groupBy("user_id").agg((F.sum("r") / (F.lit(user_damping) + F.sum("c"))).alias("user_bias")))
+        user_biases = _settle(contrib.groupBy("user_id").agg(
+            (F.sum("r") / (F.lit(user_damping) + F.sum("c"))).alias("user_bias")), sweep, checkpoint_every)
+    if sweeps % checkpoint_every:
+        movie_biases, user_biases = reliable_checkpoint(movie_biases), reliable_checkpoint(user_biases)
     return mu, movie_biases, user_biases
