@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from reelrank.operators.biases import fit_biases
 from reelrank.operators.cleaning import clean_movies
 from reelrank.operators.estimates import approx_distinct_by, approx_median_by
+from reelrank.operators.genre_inference import suggest_genres, tagged_genres
+from reelrank.operators.recommend import recommend_unseen
 from reelrank.operators.ratings import movie_means
 from reelrank.session import new_run_dir
+from reelrank.functions.titles import NO_GENRES
 from reelrank.sources import tables
 from reelrank.streaming.events import earliest_copies
 
@@ -79,6 +82,22 @@ def predict_held_out_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predicted.select("user_id", "movie_id", "rated_at", "rating", "prediction")
 
 
+def infer_missing_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Suggested genres for films tagged '(no genres listed)', learned from the tagged films."""
+    catalog = tables.movie_catalog(spark, tables_dir)
+    targets = (catalog.where(F.col("genres") == NO_GENRES).select("movie_id", "title_year")
+               .dropDuplicates(["movie_id"]))
+    return suggest_genres(catalog, tables.user_ratings(spark, tables_dir), targets, tagged_genres(catalog))
+
+
+def recommend_movies_for_users(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Ten unseen catalog films per rater, best predicted first, from offsets fitted on all ratings."""
+    ratings = tables.user_ratings(spark, tables_dir)
+    mu, movie_biases, user_biases = fit_biases(ratings)
+    films = tables.movie_catalog(spark, tables_dir).select("movie_id")
+    return recommend_unseen(ratings, films, mu, movie_biases, user_biases, n)
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) of the offset fit: the ten sweeps unrolled.
 

@@ -81,3 +81,65 @@ def test_held_out_predictions_beat_movie_means(spark):
             .agg(F.sqrt(F.avg((F.col("rating") - F.coalesce("m", F.lit(mu))) ** 2))).first()[0])
     model = pred.agg(F.sqrt(F.avg((F.col("rating") - F.col("prediction")) ** 2))).first()[0]
     assert model <= 0.97 * base
+
+
+def test_genre_suggestions_never_below_the_most_common_genre(spark):
+    """Hold out the genres of a fifth of the tagged films and suggest them back.
+
+    The first suggestion must hit a true genre at least as often as always naming
+    the most common genre, the guess the model falls back to without evidence.
+    """
+    from reelrank.operators.genre_inference import suggest_genres, tagged_genres
+    t = tables_dir("sf0.1")
+    catalog = tables.movie_catalog(spark, t)
+    known_all = tagged_genres(catalog)
+    films = known_all.select("movie_id").distinct()
+    held = films.where(F.abs(F.xxhash64("movie_id")) % 5 == 0)
+    known = known_all.join(held, "movie_id", "left_anti")
+    targets = catalog.join(held, "movie_id", "left_semi").select("movie_id", "title_year").dropDuplicates(["movie_id"])
+    suggested = suggest_genres(catalog, tables.user_ratings(spark, t), targets, known)
+    truth = known_all.join(held, "movie_id", "left_semi").groupBy("movie_id").agg(F.collect_set("genre").alias("g"))
+    scored = suggested.join(truth, "movie_id").select(
+        F.array_contains("g", F.col("suggestions")[0]["genre"]).alias("hit"), "g")
+    accuracy = scored.agg(F.avg(F.col("hit").cast("double"))).first()[0]
+    top_genre = known.groupBy("genre").count().orderBy(F.desc("count")).first()["genre"]
+    baseline = scored.agg(F.avg(F.array_contains("g", top_genre).cast("double"))).first()[0]
+    assert accuracy >= baseline
+
+
+def test_infer_missing_genres_covers_every_untagged_film(spark):
+    t = tables_dir("sf0.01")
+    got = models.infer_missing_genres(spark, t).collect()
+    want = duck(t).execute("SELECT count(DISTINCT movie_id) FROM movie_catalog "
+                           "WHERE genres = '(no genres listed)'").fetchall()[0][0]
+    assert len(got) == want and len({r.movie_id for r in got}) == want
+    assert all(len(r.suggestions) <= 3 for r in got)
+
+
+def test_recommendations_match_brute_force(spark):
+    from reelrank.operators.recommend import recommend_unseen
+    # Made-up ratings: user 1 has seen the top films, user 2 a scattered few, user 3 only an orphan.
+    films = spark.createDataFrame([(m,) for m in range(1, 31)], "movie_id bigint")
+    biases = spark.createDataFrame([(m, float((m * 7) % 13) - 6.0) for m in range(1, 31)],
+                                   "movie_id bigint, movie_bias double")
+    users = spark.createDataFrame([(1, 0.5), (2, -0.25)], "user_id bigint, user_bias double")
+    order = sorted(range(1, 31), key=lambda m: (-(float((m * 7) % 13) - 6.0), m))
+    seen = {1: set(order[:12]) | {order[20]}, 2: {order[1], order[4], order[5], order[17]}, 3: set()}
+    rows = [(u, m, 4.0) for u, ms in seen.items() for m in ms] + [(3, 999, 3.0)]
+    ratings = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating double")
+    got = sorted((r.user_id, r.rank, r.movie_id) for r in recommend_unseen(ratings, films, 3.0, biases, users).collect())
+    want = sorted((u, k + 1, m) for u in seen for k, m in enumerate([m for m in order if m not in seen[u]][:10]))
+    assert got == want
+
+
+def test_recommendations_are_unseen_catalog_films(spark):
+    t = tables_dir("sf0.01")
+    recs = models.recommend_movies_for_users(spark, t)
+    ratings = tables.user_ratings(spark, t)
+    seen = ratings.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id").distinct()
+    assert recs.join(seen, ["user_id", "movie_id"], "left_semi").count() == 0
+    catalog = tables.movie_catalog(spark, t).select("movie_id").distinct()
+    assert recs.join(catalog, "movie_id", "left_anti").count() == 0
+    per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.countDistinct("movie_id").alias("d"))
+    assert per_user.where((F.col("n") != F.col("d")) | (F.col("n") > 10)).count() == 0
+    assert per_user.count() == ratings.select("user_id").distinct().count()
