@@ -5,10 +5,12 @@ With ``mu`` the mean of all ratings, one sweep sets for every movie
 user ``b_u = sum(r - mu - b_m) / (user_damping + n_u)`` with the new ``b_m``.
 
 Ratings are first folded into one row per (user, movie) with their sum and count,
-and that table is stored twice, hash-partitioned by user and by movie.  A sweep
-joins each copy with the bias table of its own key and aggregates the
-contributions on the other key, combining them map-side first, so a hot movie or a
-heavy rater adds one partial row per task.  Sweeps stay lazy between reliable
+stored once.  A sweep joins that table with the bias table of one key and
+aggregates the contributions on the other key, combining them map-side first, so a
+hot movie or a heavy rater adds one partial row per task.  The pair table is not
+pre-partitioned by either key: each join is then planned at run time, broadcasting
+a bias table that turns out small and splitting a heavy rater's or a hot movie's
+partition with adaptive skew handling otherwise.  Sweeps stay lazy between reliable
 checkpoints taken every few sweeps, so each stretch runs as one job of shuffle
 stages and lineage never grows past that many sweeps.
 """
@@ -34,16 +36,13 @@ def _settle(df: DataFrame, sweep: int, every: int) -> DataFrame:
 
 
 def fit_biases(ratings: DataFrame, sweeps: int = 10, movie_damping: float = 25.0, user_damping: float = 10.0,
-               partitions: int | None = None, checkpoint_every: int = 5) -> tuple[float, DataFrame, DataFrame]:
+               checkpoint_every: int = 5) -> tuple[float, DataFrame, DataFrame]:
     """``(mu, movie_biases[movie_id, ratings, movie_bias], user_biases[user_id, user_bias])``."""
-    spark = ratings.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     pairs = reliable_checkpoint(rating_pairs(ratings))
     totals = pairs.agg(F.sum("s").alias("s"), F.sum("c").alias("c")).first()
     mu = float(totals["s"]) / float(totals["c"]) if totals["c"] else 0.0
-    by_user = reliable_checkpoint(pairs.repartition(parts, "user_id"))
-    by_movie = reliable_checkpoint(pairs.repartition(parts, "movie_id"))
-    user_biases = by_user.select("user_id").distinct().withColumn("user_bias", F.lit(0.0))
+    by_user = by_movie = pairs
+    user_biases = pairs.select("user_id").distinct().withColumn("user_bias", F.lit(0.0))
     movie_biases = None
     for sweep in range(1, sweeps + 1):
         contrib = by_user.join(user_biases, "user_id").select(

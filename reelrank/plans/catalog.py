@@ -65,9 +65,10 @@ def orphan_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ratings naming a movie absent from the catalog: rows and distinct users per movie."""
     ratings = tables.user_ratings(spark, tables_dir)
     catalog = tables.movie_catalog(spark, tables_dir)
-    orphans = ratings.where(F.col("movie_id").isNotNull()).join(catalog_ids(catalog), "movie_id", "left_anti")
-    return orphans.groupBy("movie_id").agg(
+    # Aggregate first: the anti-join then sees one row per movie, however hot the movie.
+    per_movie = ratings.where(F.col("movie_id").isNotNull()).groupBy("movie_id").agg(
         F.count(F.lit(1)).alias("ratings"), F.countDistinct("user_id").alias("users"))
+    return per_movie.join(catalog_ids(catalog), "movie_id", "left_anti")
 
 
 def rated_ids(ratings: DataFrame) -> DataFrame:
@@ -147,10 +148,17 @@ def rating_quality(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum("_bad_time").alias("_bad_time"),
         F.countDistinct("rating").alias("_ratings"),
     )
-    known = catalog_ids(catalog).withColumn("_known", F.lit(True))
-    pairs = pairs.join(known, "movie_id", "left")
     has_movie = F.col("movie_id").isNotNull()
-    return pairs.agg(
+    # One row per movie before the catalog lookup, so a hot movie is a single row there.
+    movies = pairs.groupBy("movie_id").agg(
+        F.sum("_rows").alias("_rows"), F.sum("_distinct_rows").alias("_distinct_rows"),
+        F.sum("_null_rating").alias("_null_rating"), F.sum("_off").alias("_off"),
+        F.sum("_bad_time").alias("_bad_time"),
+        F.count(F.when(has_movie & (F.col("_ratings") >= 2), True)).alias("_rerated"),
+    )
+    known = catalog_ids(catalog).withColumn("_known", F.lit(True))
+    movies = movies.join(known, "movie_id", "left")
+    return movies.agg(
         F.sum("_rows").cast("long").alias("total_rows"),
         F.coalesce(F.sum(F.when(~has_movie, F.col("_rows"))), F.lit(0)).cast("long").alias("null_movie_rows"),
         F.coalesce(F.sum("_null_rating"), F.lit(0)).cast("long").alias("null_rating_rows"),
@@ -159,7 +167,7 @@ def rating_quality(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_off"), F.lit(0)).cast("long").alias("off_scale_rows"),
         F.coalesce(F.sum("_bad_time"), F.lit(0)).cast("long").alias("bad_time_rows"),
         (F.sum("_rows") - F.sum("_distinct_rows")).cast("long").alias("repeated_rows"),
-        F.count(F.when(has_movie & (F.col("_ratings") >= 2), True)).cast("long").alias("rerated_pairs"),
+        F.coalesce(F.sum("_rerated"), F.lit(0)).cast("long").alias("rerated_pairs"),
     )
 
 
