@@ -224,14 +224,34 @@ def hourly_counts_stream(events: DataFrame, allowed_lateness: str = "6 hours") -
             .select(F.col("window.start").alias("window_start"), "events"))
 
 
+def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Hours still held in the aggregation's state (not yet closed by the watermark).
+
+    Read through Spark's state data source; closed hours have left the state, so
+    these never overlap the emitted ones.
+    """
+    operators = spark.read.format("state-metadata").load(checkpoint)
+    found = operators.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
+    if found is None:
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    state = spark.read.format("statestore").option("operatorId", found["operatorId"]).load(checkpoint)
+    return state.select(F.col("key.window.start").alias("window_start"), F.col("value.count").alias("events"))
+
+
 def stream_hourly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Events per hour of event time, each hour closed after a six-hour allowance for late events."""
+    """Events per hour of event time, each hour closed after a six-hour allowance for late events.
+
+    Closed hours are emitted by the stream; when the stream has caught up, the hours
+    the watermark has not closed yet are read from the query's state and added.
+    """
     run_dir = new_run_dir(spark, "stream_hourly_rating_counts")
     out = f"{run_dir}/hours"
+    checkpoint = f"{run_dir}/checkpoint"
     ensure_folder(spark, out, HOURLY_SCHEMA)
     run_until_caught_up(hourly_counts_stream(event_stream(spark, tables_dir)),
-                        lambda df, bid: write_batch_partition(df, out, bid), f"{run_dir}/checkpoint")
-    return read_batches(spark, out, HOURLY_SCHEMA).drop(BATCH_COL)
+                        lambda df, bid: write_batch_partition(df, out, bid), checkpoint)
+    emitted = read_batches(spark, out, HOURLY_SCHEMA).drop(BATCH_COL)
+    return emitted.unionByName(open_hours(spark, checkpoint))
 
 
 def incremental_rating_means(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -79,6 +79,9 @@ def test_hourly_counts_within_allowance(spark):
     assert got, "some hours must be emitted"
     for hour, n in got.items():
         assert 0 < n <= exact[hour]
+    # No late event in the last hours: the hours still open at the end are complete.
+    last = max(exact)
+    assert got[last] == exact[last]
 
 
 def brute_force_sessions(rows, gap=1800):
