@@ -26,9 +26,6 @@ BEST_RATED_ORDER = (("rating", "desc"), ("year", "desc"), ("title", "asc"), ("mo
 # Newest first: year desc, title asc (code points), movie_id asc.
 NEWEST_ORDER = (("year", "desc"), ("title", "asc"), ("movie_id", "asc"))
 
-# Largest group size whose per-(partition, group) statistics are broadcast.
-SMALL_TABLE_ROWS = 2_000_000
-
 
 def order_columns(order) -> list[Column]:
     cols = []
@@ -63,7 +60,7 @@ def top_n_per_group(df: DataFrame, group: list[str], order, n: int | None,
 
 def rank_within_groups(df: DataFrame, group: list[str], order, rank_col: str = "rank",
                        partitions: int | None = None) -> DataFrame:
-    """Exact row number 1..size within each group, without sending a group to one task."""
+    """Exact row number 1..size within each group (64-bit), without sending a group to one task."""
     spark = df.sparkSession
     keys = [F.col(g).asc() for g in group] + order_columns(order)
     parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -81,11 +78,10 @@ def rank_within_groups(df: DataFrame, group: list[str], order, rank_col: str = "
     )
     earlier = Window.partitionBy(*group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     stats = stats.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)))
-    stats = reliable_checkpoint(stats)
-    if stats.count() <= SMALL_TABLE_ROWS:
-        stats = F.broadcast(stats)
+    # The statistics hold one row per (partition, group); adaptive execution sees
+    # their real size at run time and broadcasts them when they are small.
     ranked = frozen.join(stats, ["_part", *group])
-    rank = (F.col("_pos") - F.col("_first") + F.col("_before") + 1).cast("int")
+    rank = F.col("_pos") - F.col("_first") + F.col("_before") + 1
     return ranked.withColumn(rank_col, rank).drop("_part", "_pos", "_rows", "_first", "_before")
 
 
