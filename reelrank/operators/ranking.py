@@ -61,11 +61,12 @@ def top_n_per_group(df: DataFrame, group: list[str], order, n: int | None,
 def rank_within_groups(df: DataFrame, group: list[str], order, rank_col: str = "rank",
                        partitions: int | None = None) -> DataFrame:
     """Exact row number 1..size within each group (64-bit), without sending a group to one task."""
-    spark = df.sparkSession
     keys = [F.col(g).asc() for g in group] + order_columns(order)
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without an explicit count, adaptive execution sizes the range partitions from
+    # the data; it only merges neighbouring ranges, so the global order holds.
+    spread = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
     placed = (
-        df.repartitionByRange(parts, *keys)
+        spread
         .sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())

@@ -23,12 +23,11 @@ from reelrank.session import reliable_checkpoint
 def sessionize(events: DataFrame, user: str = "user_id", time: str = "rated_at", gap_seconds: int = 1800,
                tie: str = "event_id", partitions: int | None = None) -> DataFrame:
     """``user, session_start, session_end, events, rated`` per session."""
-    spark = events.sparkSession
-    parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(user).asc(), F.col(time).asc(), F.col(tie).asc()]
+    chosen = events.select(user, time, tie, "rating")
+    spread = chosen.repartitionByRange(partitions, *keys) if partitions else chosen.repartitionByRange(*keys)
     frozen = reliable_checkpoint(
-        events.select(user, time, tie, "rating")
-        .repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+        spread.sortWithinPartitions(*keys)
         .withColumn("_part", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id()))
 
