@@ -27,7 +27,8 @@ from reelrank.operators.ratings import join_means, movie_means
 from reelrank.operators.search import Search, apply_search
 from reelrank.session import new_run_dir, reliable_checkpoint
 from reelrank.sources import tables
-from reelrank.sources.files import write_single_file, write_sorted_lines
+from reelrank.schemas import BEST_RATED, NEWEST
+from reelrank.sources.files import deliver_single_file, write_sorted_lines
 
 BEST_RATED_COLUMNS = ["genre", "title", "year", "rating"]
 NEWEST_COLUMNS = ["genre", "title", "year"]
@@ -97,14 +98,13 @@ def deliver_top_rated(spark: SparkSession, tables_dir: str, search: Search = Sea
                       out_dir: str | None = None) -> tuple[DataFrame, str]:
     """Run a bounded best-rated search and write it as one ``;``-separated file.
 
-    The ranked result is checkpointed once, so writing it and returning it do not
-    run the query twice.
+    The delivered file is read back as the result, so the query runs once.
     """
     movies, ratings = _inputs(spark, tables_dir)
-    ranked = reliable_checkpoint(best_rated(movies, ratings, search))
     path = out_dir or new_run_dir(spark, "top_rated_by_genre")
-    write_single_file(ranked, path, BEST_RATED_COLUMNS, RESULT_ORDER)
-    return project_best_rated(ranked), path
+    delivered = deliver_single_file(best_rated(movies, ratings, search), path, BEST_RATED_COLUMNS,
+                                    RESULT_ORDER, BEST_RATED)
+    return delivered, path
 
 
 def top_rated_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -215,9 +215,8 @@ def count_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def newest_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest ten movies of each genre from the catalog alone, written as ``;`` lines."""
-    ranked = reliable_checkpoint(newest(tables.movie_catalog(spark, tables_dir), Search(n=TOP_N)))
-    write_single_file(ranked, new_run_dir(spark, "newest_by_genre"), NEWEST_COLUMNS, RESULT_ORDER)
-    return project_newest(ranked)
+    ranked = newest(tables.movie_catalog(spark, tables_dir), Search(n=TOP_N))
+    return deliver_single_file(ranked, new_run_dir(spark, "newest_by_genre"), NEWEST_COLUMNS, RESULT_ORDER, NEWEST)
 
 
 def newest_by_genre_search(spark: SparkSession, tables_dir: str) -> DataFrame:

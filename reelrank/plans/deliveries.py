@@ -15,12 +15,12 @@ from reelrank.plans.best_rated import (
     TOP_N,
     TOP_RATED_BY_GENRE_SQL,
     best_rated,
-    project_best_rated,
 )
 from reelrank.session import new_run_dir, reliable_checkpoint
 from reelrank.sources import lines as parse
 from reelrank.sources import store, tables
-from reelrank.sources.files import write_single_file
+from reelrank.schemas import BEST_RATED
+from reelrank.sources.files import deliver_single_file
 
 
 def store_for(tables_dir: str, prefix: str = "reelrank") -> str:
@@ -61,9 +61,9 @@ def top_rated_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = tables.landed_lines(spark, tables_dir)
     movies = parse.parse_movie_lines(lines).select("movie_id", "title_year", "genres")
     ratings = parse.parse_rating_lines(lines).select("user_id", "movie_id", "rating", "rated_at")
-    ranked = reliable_checkpoint(best_rated(movies, ratings, Search(n=TOP_N)))
-    write_single_file(ranked, new_run_dir(spark, "top_rated_files"), BEST_RATED_COLUMNS, RESULT_ORDER)
-    return project_best_rated(ranked)
+    ranked = best_rated(movies, ratings, Search(n=TOP_N))
+    return deliver_single_file(ranked, new_run_dir(spark, "top_rated_files"), BEST_RATED_COLUMNS, RESULT_ORDER,
+                               BEST_RATED)
 
 
 def latest_updates(parsed_movies: DataFrame) -> DataFrame:

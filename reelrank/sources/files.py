@@ -75,6 +75,21 @@ def write_single_file(df: DataFrame, path: str, fields: list[str], order, sep: s
     return path
 
 
+def deliver_single_file(df: DataFrame, path: str, fields: list[str], order, schema: StructType,
+                        sep: str = ";") -> DataFrame:
+    """Write a bounded result as one file and return the delivered rows, read back typed.
+
+    Reading the file back (one small part) costs less than keeping the result
+    around, and what the caller gets is exactly what was delivered.
+    """
+    write_single_file(df, path, fields, order, sep)
+    return scan_csv(spark_of(df), path, schema, sep=sep)
+
+
+def spark_of(df: DataFrame) -> SparkSession:
+    return df.sparkSession
+
+
 def write_sorted_lines(df: DataFrame, path: str, fields: list[str], order, sep: str = ";") -> str:
     """Write a result of any size as ordered part files with a single header line.
 
