@@ -27,11 +27,11 @@ def clean_movies(raw_movies: DataFrame, year_rule: str = "trailing") -> DataFram
     """
     title, year = title_and_year("title_year", year_rule)
     if year_rule == "remove_year":
-        tagged = F.col("genres").isNotNull() & (F.col("genres") != NO_GENRES)
+        tagged = raw_movies.where(F.col("genres").isNotNull() & (F.col("genres") != NO_GENRES))
     else:
-        tagged = ~is_untagged("genres")
+        tagged = drop_untagged(raw_movies)
     parsed = (
-        raw_movies.where(tagged)
+        tagged
         .select("movie_id", title.alias("title"), year.alias("year"), "genres")
         .where(F.col("title").isNotNull() & F.col("year").isNotNull())
     )

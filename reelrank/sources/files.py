@@ -83,11 +83,7 @@ def deliver_single_file(df: DataFrame, path: str, fields: list[str], order, sche
     around, and what the caller gets is exactly what was delivered.
     """
     write_single_file(df, path, fields, order, sep)
-    return scan_csv(spark_of(df), path, schema, sep=sep)
-
-
-def spark_of(df: DataFrame) -> SparkSession:
-    return df.sparkSession
+    return scan_csv(df.sparkSession, path, schema, sep=sep)
 
 
 def write_sorted_lines(df: DataFrame, path: str, fields: list[str], order, sep: str = ";") -> str:
@@ -111,7 +107,3 @@ def write_csv(df: DataFrame, path: str, sep: str = ";", header: bool = True) ->
     """Spark's CSV writer with doubled quotes; each part file carries its own header."""
     df.write.csv(path, sep=sep, header=header, quote='"', escape='"')
     return path
-
-
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path).withColumnRenamed("value", "line")
