@@ -37,7 +37,9 @@ def approx_median_mean_by_genre(spark: SparkSession, tables_dir: str) -> DataFra
 def approx_daily_active_raters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct raters per UTC day of event time, each event once (first delivery)."""
     events = earliest_copies(tables.rating_events(spark, tables_dir)).where(F.col("rated_at").isNotNull())
-    daily = events.select(F.to_date("rated_at").alias("day"), "user_id")
+    # The UTC calendar day, whatever the session time zone.
+    utc_day = F.date_from_unix_date(F.floor(F.unix_micros("rated_at") / F.lit(86_400_000_000)).cast("int"))
+    daily = events.select(utc_day.alias("day"), "user_id")
     return approx_distinct_by(daily, ["day"], "user_id", "users")
 
 
