@@ -18,8 +18,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from reelrank.functions.numbers import half_up_mean
 from reelrank.operators.cleaning import clean_movies
@@ -36,6 +37,7 @@ from reelrank.streaming.sinks import (
     ensure_folder,
     read_batches,
     stream_files,
+    with_batch,
     write_batch_partition,
 )
 
@@ -61,12 +63,25 @@ def earliest_copies(batch: DataFrame) -> DataFrame:
     return batch.groupBy("event_id").agg(first.alias("_e")).select("_e.*")
 
 
+# Events are stored in blocks of this many consecutive event ids, so that a batch
+# looks up earlier deliveries only in the blocks its own ids fall in.
+ID_BLOCK = 1 << 20
+BLOCK_COL = "id_block"
+STORED_EVENTS = StructType(list(RATING_EVENTS.fields) + [StructField(BLOCK_COL, LongType(), True)])
+
+
+def id_block(event_id: str = "event_id") -> Column:
+    return F.floor(F.col(event_id) / F.lit(ID_BLOCK)).cast("long")
+
+
 class FirstDeliveries:
     """``foreachBatch`` sink storing each event's first delivery exactly once.
 
-    Per batch: earliest copy per event id, minus ids stored by earlier batches,
-    written as the batch's partition of ``events_path``; then every handler gets
-    the stored new events of the batch.
+    Per batch: the earliest copy per event id, minus ids stored by earlier batches,
+    written as the batch's partitions of ``events_path`` (by id block and batch id);
+    then every handler gets the stored new events of the batch.  Earlier ids are
+    read only from the id blocks present in the batch (a partition filter), so the
+    lookup grows with the batch rather than with the history.
     """
 
     def __init__(self, events_path: str, handlers: list[Handler] | None = None):
@@ -75,12 +90,19 @@ class FirstDeliveries:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        seen = read_batches(spark, self.events_path, RATING_EVENTS, before=batch_id).select("event_id")
-        new = earliest_copies(batch).join(seen, "event_id", "left_anti")
-        write_batch_partition(new, self.events_path, batch_id)
-        stored = read_batches(spark, self.events_path, RATING_EVENTS).where(F.col(BATCH_COL) == batch_id)
+        # Used twice below; the batch itself can always be replayed from its offsets.
+        earliest = earliest_copies(batch).withColumn(BLOCK_COL, id_block()).persist()
+        blocks = [r[BLOCK_COL] for r in earliest.select(BLOCK_COL).distinct().collect()]
+        stored = read_batches(spark, self.events_path, STORED_EVENTS)
+        seen = stored.where((F.col(BATCH_COL) < batch_id) & F.col(BLOCK_COL).isin(blocks))
+        new = earliest.join(seen.select(BLOCK_COL, "event_id"), [BLOCK_COL, "event_id"], "left_anti")
+        (new.withColumn(BATCH_COL, F.lit(batch_id).cast("long"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(BLOCK_COL, BATCH_COL).parquet(self.events_path))
+        earliest.unpersist()
+        written = read_batches(spark, self.events_path, STORED_EVENTS).where(F.col(BATCH_COL) == batch_id)
         for handler in self.handlers:
-            handler(stored.drop(BATCH_COL), batch_id)
+            handler(written.select(*EVENT_COLUMNS), batch_id)
 
 
 def run_until_caught_up(stream: DataFrame, handler: Handler, checkpoint: str,
@@ -95,14 +117,20 @@ def ingest_first_deliveries(spark: SparkSession, tables_dir: str, run_dir: str,
                             handlers: list[Handler] | None = None, files_per_trigger: int | None = None) -> str:
     """Stream the events into ``<run_dir>/events`` once each; returns that path."""
     events_path = f"{run_dir}/events"
-    ensure_folder(spark, events_path, RATING_EVENTS)
+    ensure_events_folder(spark, events_path)
     run_until_caught_up(event_stream(spark, tables_dir, files_per_trigger),
                         FirstDeliveries(events_path, handlers), f"{run_dir}/checkpoint")
     return events_path
 
 
+def ensure_events_folder(spark: SparkSession, events_path: str) -> None:
+    """An empty first-delivery table, partitioned by id block and batch id."""
+    empty = spark.createDataFrame([], with_batch(STORED_EVENTS))
+    empty.write.mode("append").partitionBy(BLOCK_COL, BATCH_COL).parquet(events_path)
+
+
 def stored_events(spark: SparkSession, events_path: str) -> DataFrame:
-    return read_batches(spark, events_path, RATING_EVENTS).select(*EVENT_COLUMNS)
+    return read_batches(spark, events_path, STORED_EVENTS).select(*EVENT_COLUMNS)
 
 
 def stream_dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -152,9 +180,9 @@ def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def refresh(new: DataFrame, batch_id: int) -> None:
         touched = new.where(F.col("rated_at").isNotNull()).select("user_id").distinct()
-        history = (read_batches(spark, events_path, RATING_EVENTS)
+        history = (read_batches(spark, events_path, STORED_EVENTS)
                    .where((F.col(BATCH_COL) <= batch_id) & F.col("rated_at").isNotNull())
-                   .join(touched, "user_id", "left_semi"))
+                   .select(*EVENT_COLUMNS).join(touched, "user_id", "left_semi"))
         write_batch_partition(sessionize(history), sessions_path, batch_id)
 
     ingest_first_deliveries(spark, tables_dir, run_dir, [refresh])
