@@ -17,7 +17,7 @@ from reelrank.operators.cleaning import clean_movies as clean_catalog
 from reelrank.operators.cleaning import split_genres_recursive as peel_genres
 from reelrank.operators.ratings import movie_means, rating_sums, usable_ratings
 from reelrank.plans.best_rated import CLEAN_ROWS_SQL, MEANS_SQL
-from reelrank.session import new_run_dir
+from reelrank.session import new_run_dir, reliable_checkpoint
 from reelrank.sources import tables
 
 
@@ -87,7 +87,8 @@ def most_rated_movies(spark: SparkSession, tables_dir: str, top: int = 20) -> Da
     ratings = tables.user_ratings(spark, tables_dir)
     counts = (ratings.where(F.col("movie_id").isNotNull())
               .groupBy("movie_id").agg(F.count("rating").alias("ratings")))
-    leaders = counts.orderBy(F.desc("ratings"), F.asc("movie_id")).limit(top)
+    # At most ``top`` rows, stored once so the ratings are aggregated a single time.
+    leaders = reliable_checkpoint(counts.orderBy(F.desc("ratings"), F.asc("movie_id")).limit(top))
     catalog = tables.movie_catalog(spark, tables_dir)
     # The leaders are at most ``top`` rows, so broadcasting them is bounded.
     titles = (catalog.join(F.broadcast(leaders.select("movie_id")), "movie_id", "left_semi")
