@@ -228,7 +228,7 @@ def newest_by_genre_search(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) stating what the queries above return, over views
+# Result SQL (DuckDB dialect) stating what the queries above return, over views
 # named after the stored tables.  Tests run it next to the Spark jobs.
 
 CLEAN_ROWS_SQL = r"""
@@ -265,7 +265,7 @@ BEST_ORDER_SQL = "rating DESC, year DESC, title, movie_id"
 
 
 def best_rated_sql(where: str = "TRUE", n: int | None = 10, order: str = BEST_ORDER_SQL) -> str:
-    """Reference SQL of a best-rated search with the given row predicate and N."""
+    """Result SQL of a best-rated search with the given row predicate and N."""
     limit = "" if n is None else f"QUALIFY row_number() OVER (PARTITION BY genre ORDER BY {order}) <= {n}"
     return RATED_SQL + f"SELECT genre, title, year, rating FROM rated WHERE {where} {limit}"
 
@@ -307,7 +307,7 @@ COUNT_MATCHES_SQL = RATED_SQL + "SELECT count(*) AS matches FROM rated"
 
 
 def newest_sql(where: str, n: int) -> str:
-    """Reference SQL of a newest-per-genre search."""
+    """Result SQL of a newest-per-genre search."""
     return "WITH " + CLEAN_ROWS_SQL + f"""
 SELECT genre, title, year FROM clean WHERE {where}
 QUALIFY row_number() OVER (PARTITION BY genre ORDER BY year DESC, title, movie_id) <= {n}

@@ -213,7 +213,7 @@ def catalog_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named after the stored tables.
+# Result SQL (DuckDB dialect) over views named after the stored tables.
 
 
 CLEAN_MOVIES_SQL = "WITH " + CLEAN_ROWS_SQL + " SELECT movie_id, title, year, genre FROM clean"

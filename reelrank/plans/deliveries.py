@@ -113,7 +113,7 @@ def incremental_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect).  It splits lines with a tokenizer regex of the
+# Result SQL (DuckDB dialect).  It splits lines with a tokenizer regex of the
 # same field grammar: quoted fields with doubled quotes, or plain fields.
 
 _NORMALIZED = r"""

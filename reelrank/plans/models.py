@@ -101,7 +101,7 @@ def recommend_movies_for_users(spark: SparkSession, tables_dir: str, n: int = 10
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) of the offset fit: the ten sweeps unrolled.
+# Result SQL (DuckDB dialect) of the offset fit: the ten sweeps unrolled.
 
 def _bias_sweeps_sql(sweeps: int = 10) -> str:
     parts = ["""r AS (SELECT user_id, movie_id, CAST(rating AS DOUBLE) AS r FROM user_ratings

@@ -144,7 +144,7 @@ def format_result_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named after the stored tables.
+# Result SQL (DuckDB dialect) over views named after the stored tables.
 
 TOP_RATED_SQL_VIEWS_SQL = best_rated_sql("regexp_matches(title, '\\''s\\s[A-Z]')")
 TOP_RATED_SQL_ROUTINE_SQL = best_rated_sql(

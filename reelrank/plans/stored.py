@@ -105,7 +105,7 @@ def assign_surrogate_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) over views named after the stored tables.
+# Result SQL (DuckDB dialect) over views named after the stored tables.
 
 LOAD_LANDING_TABLES_SQL = """
 SELECT 'landing_movies' AS table_name, count(*) AS row_count FROM movie_catalog

@@ -308,7 +308,7 @@ def incremental_rating_means(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect): final results over the whole stream.
+# Result SQL (DuckDB dialect): final results over the whole stream.
 
 FIRST_DELIVERIES_SQL = """
 first AS (SELECT * FROM rating_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_at) = 1)"""

@@ -81,7 +81,7 @@ def normalized_rows(rows) -> list:
 
 
 def assert_same_rows(df, sql: str, tables: str, ordered: bool = False):
-    """The Spark result and the reference SQL give the same bag (or sequence) of rows."""
+    """The Spark result and the result SQL give the same bag (or sequence) of rows."""
     got = [tuple(r) for r in df.collect()]
     want = duck(tables).execute(sql).fetchall()
     if ordered:

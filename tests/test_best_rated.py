@@ -26,7 +26,7 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, job, sql, which):
+def test_matches_result_sql(spark, job, sql, which):
     d = tables_dir(which)
     assert_same_rows(job(spark, d), sql, d)
 

@@ -13,7 +13,7 @@ CASES = [
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[x[0].__name__ for x in CASES])
-def test_matches_reference_sql(spark, job, sql, which):
+def test_matches_result_sql(spark, job, sql, which):
     t = tables_dir(which)
     assert_same_rows(job(spark, t), sql, t)
 

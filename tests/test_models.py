@@ -9,7 +9,7 @@ from reelrank.sources import tables
 
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
-def test_bias_fit_matches_reference_sql(spark, which):
+def test_bias_fit_matches_result_sql(spark, which):
     t = tables_dir(which)
     got = {r.movie_id: (r.ratings, r.movie_bias, r.baseline) for r in models.fit_rating_biases(spark, t).collect()}
     want = {r[0]: r[1:] for r in duck(t).execute(models.FIT_RATING_BIASES_SQL).fetchall()}
