@@ -49,6 +49,7 @@ SESSION_SCHEMA = schema_of("user_id BIGINT, session_start TIMESTAMP, session_end
 SUMS_SCHEMA = schema_of("movie_id BIGINT, rating_sum DECIMAL(38,2), rating_count BIGINT")
 RANKED_SCHEMA = schema_of("genre STRING, title STRING, year INT, rating DOUBLE")
 HOURLY_SCHEMA = schema_of("window_start TIMESTAMP, events BIGINT")
+MEANS_SCHEMA = schema_of("movie_id BIGINT, rating_count BIGINT, rating DOUBLE")
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -191,38 +192,72 @@ def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sessions.join(latest, ["user_id", BATCH_COL], "left_semi").drop(BATCH_COL)
 
 
+# Every this many batches the per-movie sums are folded into a snapshot, so a fold
+# reads one snapshot and at most this many deltas.
+COMPACT_EVERY = 8
+
+
 def _run_mean_deltas(spark: SparkSession, tables_dir: str, run_dir: str,
-                     after: Callable[[int], None] | None = None) -> str:
-    """Ingest first deliveries; each batch stores the rating sums of its new events as a delta."""
+                     after: Callable[[DataFrame, int], None] | None = None,
+                     files_per_trigger: int | None = None) -> str:
+    """Ingest first deliveries; each batch stores the rating sums of its new events as a delta.
+
+    Every ``COMPACT_EVERY`` batches the sums so far are also stored as a snapshot.
+    ``after`` gets the batch's delta and id once both are written.
+    """
     deltas = f"{run_dir}/deltas"
     ensure_folder(spark, deltas, SUMS_SCHEMA)
+    ensure_folder(spark, f"{deltas}_snapshots", SUMS_SCHEMA)
 
     def apply(new: DataFrame, batch_id: int) -> None:
         write_batch_partition(rating_sums(new), deltas, batch_id)
+        if batch_id % COMPACT_EVERY == COMPACT_EVERY - 1:
+            write_batch_partition(folded_sums(spark, deltas, upto=batch_id), f"{deltas}_snapshots", batch_id)
         if after is not None:
-            after(batch_id)
+            after(read_batches(spark, deltas, SUMS_SCHEMA).where(F.col(BATCH_COL) == batch_id), batch_id)
 
-    ingest_first_deliveries(spark, tables_dir, run_dir, [apply])
+    ingest_first_deliveries(spark, tables_dir, run_dir, [apply], files_per_trigger)
     return deltas
 
 
 def folded_sums(spark: SparkSession, deltas: str, upto: int | None = None) -> DataFrame:
-    """Per-movie state after the deltas of every batch up to ``upto``."""
+    """Per-movie state after every batch up to ``upto``: latest snapshot plus later deltas."""
+    snapshots = read_batches(spark, f"{deltas}_snapshots", SUMS_SCHEMA)
+    if upto is not None:
+        snapshots = snapshots.where(F.col(BATCH_COL) < upto)
+    last = snapshots.agg(F.max(BATCH_COL)).first()[0]
     log = read_batches(spark, deltas, SUMS_SCHEMA)
     if upto is not None:
         log = log.where(F.col(BATCH_COL) <= upto)
+    if last is not None:
+        log = log.where(F.col(BATCH_COL) > last).unionByName(snapshots.where(F.col(BATCH_COL) == last))
     return log.groupBy("movie_id").agg(F.sum("rating_sum").cast("decimal(38,2)").alias("rating_sum"),
                                        F.sum("rating_count").alias("rating_count"))
 
 
-def stream_movie_means(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per-movie mean of streamed ratings; each batch adds the sums of its new events."""
-    run_dir = new_run_dir(spark, "stream_movie_means")
-    sums = folded_sums(spark, _run_mean_deltas(spark, tables_dir, run_dir))
+def mean_columns(sums: DataFrame) -> DataFrame:
     return sums.select("movie_id", "rating_count", half_up_mean("rating_sum", "rating_count").alias("rating"))
 
 
-def stream_top_rated_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_movie_means(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Per-movie mean of streamed ratings; each batch writes the new means of the films it touched."""
+    run_dir = new_run_dir(spark, "stream_movie_means")
+    changes = f"{run_dir}/mean_changes"
+    ensure_folder(spark, changes, MEANS_SCHEMA)
+    deltas = f"{run_dir}/deltas"
+
+    def publish(delta: DataFrame, batch_id: int) -> None:
+        touched = folded_sums(spark, deltas, upto=batch_id).join(delta.select("movie_id"), "movie_id", "left_semi")
+        write_batch_partition(mean_columns(touched), changes, batch_id)
+
+    _run_mean_deltas(spark, tables_dir, run_dir, publish, files_per_trigger)
+    log = read_batches(spark, changes, MEANS_SCHEMA)
+    latest = F.max_by(F.struct("rating_count", "rating"), F.col(BATCH_COL))
+    return log.groupBy("movie_id").agg(latest.alias("_m")).select("movie_id", "_m.rating_count", "_m.rating")
+
+
+def stream_top_rated_by_genre(spark: SparkSession, tables_dir: str,
+                              files_per_trigger: int | None = None) -> DataFrame:
     """Live best-rated ten per genre: the ranking is refreshed after every batch of events."""
     run_dir = new_run_dir(spark, "stream_top_rated_by_genre")
     ranking_path = f"{run_dir}/ranking"
@@ -230,13 +265,13 @@ def stream_top_rated_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame
     movies = reliable_checkpoint(clean_movies(tables.movie_catalog(spark, tables_dir)))
     deltas = f"{run_dir}/deltas"
 
-    def refresh(batch_id: int) -> None:
+    def refresh(_: DataFrame, batch_id: int) -> None:
         sums = folded_sums(spark, deltas, upto=batch_id)
         means = sums.select("movie_id", half_up_mean("rating_sum", "rating_count").alias("rating"))
         top = top_n_per_group(join_means(movies, means), ["genre"], BEST_RATED_ORDER, 10)
         write_batch_partition(top.select("genre", "title", "year", "rating"), ranking_path, batch_id)
 
-    _run_mean_deltas(spark, tables_dir, run_dir, refresh)
+    _run_mean_deltas(spark, tables_dir, run_dir, refresh, files_per_trigger)
     ranking = read_batches(spark, ranking_path, RANKED_SCHEMA)
     last = ranking.agg(F.max(BATCH_COL).alias(BATCH_COL))
     return ranking.join(last, BATCH_COL, "left_semi").drop(BATCH_COL)

@@ -36,13 +36,15 @@ def split_events(spark, source, folder, parts=6):
     events = spark.read.parquet(os.path.join(source, "rating_events.parquet"))
     sliced = events.withColumn("_slice", F.ntile(parts).over(Window.orderBy("received_at", "event_id")))
     for i in range(1, parts + 1):
-        sliced.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.parquet(f"{folder}/part={i:03d}")
+        # Appended one after another, so file times follow arrival order.
+        sliced.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
     return folder
 
 
 def start_and_stop_after(spark, folder, events_path, checkpoint, batches):
     """Run the ingest until ``batches`` micro-batches are done, then stop it."""
-    stream = stream_files(spark, f"{folder}/part=*", RATING_EVENTS, files_per_trigger=1)
+    stream = stream_files(spark, folder, RATING_EVENTS, files_per_trigger=1)
     query = (stream.writeStream.foreachBatch(ev.FirstDeliveries(events_path))
              .option("checkpointLocation", checkpoint).trigger(processingTime="0 seconds").start())
     deadline = time.time() + 120
@@ -62,7 +64,7 @@ def test_restart_midway_loses_and_repeats_nothing(spark, scratch_dir):
     ev.ensure_folder(spark, events_path, RATING_EVENTS)
     start_and_stop_after(spark, folder, events_path, checkpoint, 2)
     start_and_stop_after(spark, folder, events_path, checkpoint, 4)
-    ev.run_until_caught_up(stream_files(spark, f"{folder}/part=*", RATING_EVENTS, files_per_trigger=1),
+    ev.run_until_caught_up(stream_files(spark, folder, RATING_EVENTS, files_per_trigger=1),
                            ev.FirstDeliveries(events_path), checkpoint)
     got = ev.stored_events(spark, events_path).collect()
     want = duck(source).execute(ev.STREAM_DEDUPE_EVENTS_SQL).fetchall()
@@ -115,3 +117,16 @@ def test_sessions_split_over_many_partitions(spark):
         "event_id", "user_id", "timestamp_seconds(secs) AS rated_at", "rating")
     got = sorted(tuple(r) for r in sessionize(df, partitions=16).collect())
     assert got == brute_force_sessions(rows)
+
+
+def test_means_over_many_batches_with_compaction(spark, scratch_dir, monkeypatch):
+    source = tables_dir("sf0.01")
+    folder = os.path.join(scratch_dir, "tables")
+    split_events(spark, source, os.path.join(folder, "rating_events.parquet"))
+    import shutil
+    # The catalog is read by the ranking job; the same file, copied next to the split events.
+    shutil.copy(os.path.join(source, "movie_catalog.parquet"), os.path.join(folder, "movie_catalog.parquet"))
+    monkeypatch.setattr(ev, "COMPACT_EVERY", 2)
+    assert_same_rows(ev.stream_movie_means(spark, folder, files_per_trigger=1), ev.STREAM_MOVIE_MEANS_SQL, source)
+    assert_same_rows(ev.stream_top_rated_by_genre(spark, folder, files_per_trigger=1),
+                     ev.STREAM_TOP_RATED_BY_GENRE_SQL, source)
