@@ -134,7 +134,7 @@ HALF_STAR_SCALE = [x / 2 for x in range(1, 11)]
 def rating_quality(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """One-row validation summary of landed ratings."""
     on_scale = F.col("rating").cast("double").isin(HALF_STAR_SCALE)
-    bad_time = F.col("rated_at").isNull() | ~F.col("rated_at").rlike("^[0-9]+$")
+    bad_time = F.col("rated_at").isNull() | ~F.col("rated_at").rlike(r"^[0-9]+\z")
     copies = ratings.groupBy("user_id", "movie_id", "rating", "rated_at").agg(F.count(F.lit(1)).alias("_copies"))
     flagged = copies.select(
         "user_id", "movie_id", "rating", "_copies",

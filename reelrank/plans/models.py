@@ -53,7 +53,7 @@ def fit_rating_biases(spark: SparkSession, tables_dir: str) -> DataFrame:
 def split_by_time(ratings: DataFrame, hold_out_from: int = HOLD_OUT_FROM) -> tuple[DataFrame, DataFrame]:
     """``(train, test)`` of usable ratings: a movie, a rating and an epoch-seconds time."""
     usable = ratings.where(F.col("movie_id").isNotNull() & F.col("rating").isNotNull()
-                           & F.col("rated_at").rlike("^[0-9]+$"))
+                           & F.col("rated_at").rlike(r"^[0-9]+\z"))
     at = F.col("rated_at").try_cast("decimal(38,0)")
     return usable.where(at < hold_out_from), usable.where(at >= hold_out_from)
 
