@@ -5,6 +5,10 @@
 key) and the per-movie means; ``top_rated_from_tables`` answers the best-rated search
 from the stored clean tables only, so later searches skip parsing and averaging.
 Every step replaces whole tables, so a rerun over the same inputs changes nothing.
+
+The clean tables are laid out for the searches that follow: movie-genre rows are
+partitioned by genre (a genre filter reads only its partitions) and both tables are
+bucketed by movie id, so their join is a sort-merge join without a shuffle.
 """
 
 from __future__ import annotations
@@ -40,8 +44,9 @@ def create_tables(spark: SparkSession, database: str) -> None:
     store.ensure_database(spark, database)
     store.recreate_table(spark, database, "landing_movies", store.LANDING_MOVIES_DDL)
     store.recreate_table(spark, database, "landing_ratings", store.LANDING_RATINGS_DDL)
-    store.recreate_table(spark, database, "clean_movies", store.CLEAN_MOVIES_DDL)
-    store.recreate_table(spark, database, "clean_ratings", store.CLEAN_RATINGS_DDL)
+    store.recreate_table(spark, database, "clean_movies", store.CLEAN_MOVIES_DDL,
+                         partitioned_by="genre", bucketed_by="movie_id")
+    store.recreate_table(spark, database, "clean_ratings", store.CLEAN_RATINGS_DDL, bucketed_by="movie_id")
 
 
 def load_landing(spark: SparkSession, database: str, raw_movies: DataFrame, raw_ratings: DataFrame) -> DataFrame:

@@ -36,13 +36,26 @@ def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> st
     return database
 
 
+BUCKETS_CONF = "spark.reelrank.buckets"
+
+
+def bucket_count(spark: SparkSession) -> int:
+    """Buckets of the stored clean tables: ``spark.reelrank.buckets``, else the shuffle partitions."""
+    return int(spark.conf.get(BUCKETS_CONF, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def recreate_table(spark: SparkSession, database: str, table: str, ddl: str,
-                   partitioned_by: str | None = None) -> str:
-    """Drop and create an empty Parquet table of this database."""
+                   partitioned_by: str | None = None, bucketed_by: str | None = None) -> str:
+    """Drop and create an empty Parquet table of this database.
+
+    ``bucketed_by`` clusters the rows into :func:`bucket_count` buckets of that key, so
+    two tables bucketed alike join on it without a shuffle.
+    """
     name = qualified(database, table)
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     partitions = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{partitions}")
+    buckets = f" CLUSTERED BY ({bucketed_by}) INTO {bucket_count(spark)} BUCKETS" if bucketed_by else ""
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{partitions}{buckets}")
     return name
 
 

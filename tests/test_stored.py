@@ -36,3 +36,29 @@ def test_surrogate_keys_unique_and_rows_kept(spark, which):
     assert None not in ids and len(set(ids)) == len(ids)
     plain = normalized_rows([(r.movie_id, r.title, r.year, r.genre) for r in rows])
     assert plain == normalized_rows(catalog.clean_movies(spark, t).collect())
+
+
+def test_stored_search_prunes_genres_and_reads_buckets(spark):
+    import contextlib
+    import io
+
+    from reelrank.operators.search import Search
+    from reelrank.plans.deliveries import store_for
+    from reelrank.sources import tables
+    t = tables_dir("sf0.001")
+    database = store_for(t, "reelrank_layout")
+    stored.create_tables(spark, database)
+    stored.load_landing(spark, database, tables.movie_catalog(spark, t), tables.user_ratings(spark, t))
+    stored.materialize_clean(spark, database)
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        buffer = io.StringIO()
+        with contextlib.redirect_stdout(buffer):
+            stored.search_stored(spark, database, Search(genres="drama|comedy", n=5)).explain("formatted")
+        plan = buffer.getvalue()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert plan.count("Bucketed: true") == 2
+    assert "SortMergeJoin" in plan
+    assert any("PartitionFilters" in line and "genre" in line for line in plan.splitlines())
