@@ -60,8 +60,8 @@ def materialize_clean(spark: SparkSession, database: str) -> DataFrame:
     """Store clean movie-genre rows (with surrogate keys) and mean ratings from the landing tables."""
     landing_movies = spark.table(store.qualified(database, "landing_movies"))
     landing_ratings = spark.table(store.qualified(database, "landing_ratings"))
-    store.overwrite_table(with_row_id(clean_movies(landing_movies)), database, "clean_movies")
-    store.overwrite_table(movie_means(landing_ratings), database, "clean_ratings")
+    store.overwrite_table(with_row_id(clean_movies(landing_movies)), database, "clean_movies", "movie_id")
+    store.overwrite_table(movie_means(landing_ratings), database, "clean_ratings", "movie_id")
     return store.row_counts(spark, database, list(CLEAN))
 
 

@@ -37,11 +37,13 @@ def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> st
 
 
 BUCKETS_CONF = "spark.reelrank.buckets"
+# Buckets when the session does not say; size it to the data on a cluster.
+DEFAULT_BUCKETS = 16
 
 
 def bucket_count(spark: SparkSession) -> int:
-    """Buckets of the stored clean tables: ``spark.reelrank.buckets``, else the shuffle partitions."""
-    return int(spark.conf.get(BUCKETS_CONF, None) or spark.conf.get("spark.sql.shuffle.partitions"))
+    """Buckets of the stored clean tables: ``spark.reelrank.buckets``, else 16."""
+    return int(spark.conf.get(BUCKETS_CONF, None) or DEFAULT_BUCKETS)
 
 
 def recreate_table(spark: SparkSession, database: str, table: str, ddl: str,
@@ -67,12 +69,19 @@ def ensure_table(spark: SparkSession, database: str, table: str, ddl: str,
     return name
 
 
-def overwrite_table(df: DataFrame, database: str, table: str) -> DataFrame:
-    """Replace the table's rows with ``df`` (columns matched by name) and return the table."""
+def overwrite_table(df: DataFrame, database: str, table: str, bucketed_by: str | None = None) -> DataFrame:
+    """Replace the table's rows with ``df`` (columns matched by name) and return the table.
+
+    For a table bucketed by ``bucketed_by`` the rows are first hash-partitioned into
+    the bucket count by that key, so each task writes one file per bucket.
+    """
     spark = df.sparkSession
     name = qualified(database, table)
     columns = spark.table(name).columns
-    df.select(*columns).write.insertInto(name, overwrite=True)
+    rows = df.select(*columns)
+    if bucketed_by:
+        rows = rows.repartition(bucket_count(spark), bucketed_by)
+    rows.write.insertInto(name, overwrite=True)
     spark.sql(f"REFRESH TABLE {name}")
     return spark.table(name)
 
