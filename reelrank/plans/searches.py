@@ -12,7 +12,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reelrank.operators.cleaning import clean_movies
 from reelrank.operators.ranking import BEST_RATED_ORDER, NEWEST_ORDER
