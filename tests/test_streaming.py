@@ -130,3 +130,20 @@ def test_means_over_many_batches_with_compaction(spark, scratch_dir, monkeypatch
     assert_same_rows(ev.stream_movie_means(spark, folder, files_per_trigger=1), ev.STREAM_MOVIE_MEANS_SQL, source)
     assert_same_rows(ev.stream_top_rated_by_genre(spark, folder, files_per_trigger=1),
                      ev.STREAM_TOP_RATED_BY_GENRE_SQL, source)
+
+
+def test_streamed_requests_over_many_batches(spark, scratch_dir):
+    import shutil
+    source = tables_dir("sf0.01")
+    folder = os.path.join(scratch_dir, "tables")
+    requests = spark.read.parquet(os.path.join(source, "search_requests.parquet"))
+    sliced = requests.withColumn("_slice", F.ntile(3).over(Window.orderBy("requested_at", "request_id")))
+    for i in range(1, 4):
+        # Appended one after another, in submission order.
+        (sliced.where(F.col("_slice") == i).drop("_slice").coalesce(1)
+         .write.mode("append").parquet(os.path.join(folder, "search_requests.parquet")))
+        time.sleep(1.1)
+    for name in ("movie_catalog", "user_ratings"):
+        shutil.copy(os.path.join(source, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    got = rq.stream_answer_search_requests(spark, folder, files_per_trigger=1)
+    assert_same_rows(got, rq.STREAM_ANSWER_SEARCH_REQUESTS_SQL, source)
