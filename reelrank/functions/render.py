@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 # Characters that make a text field need double quotes: in result files (the
-# separator and the quote) and in rendered result lines (also the comma).
-FILE_QUOTE_TRIGGERS = (";", '"')
+# separator, the quote and line breaks) and in rendered result lines (also the comma).
+FILE_QUOTE_TRIGGERS = (";", '"', "\n", "\r")
 LINE_QUOTE_TRIGGERS = (";", ",", '"')
 
 

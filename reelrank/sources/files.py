@@ -83,7 +83,8 @@ def deliver_single_file(df: DataFrame, path: str, fields: list[str], order, sche
     around, and what the caller gets is exactly what was delivered.
     """
     write_single_file(df, path, fields, order, sep)
-    return scan_csv(df.sparkSession, path, schema, sep=sep)
+    return df.sparkSession.read.csv(path, schema=schema, sep=sep, header=True, quote='"', escape='"',
+                                    multiLine=True)
 
 
 def write_sorted_lines(df: DataFrame, path: str, fields: list[str], order, sep: str = ";") -> str:

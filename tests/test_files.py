@@ -137,3 +137,14 @@ def test_accent_insensitive_order(spark):
     df = spark.createDataFrame(rows, "movie_id bigint, title string, year int, genre string, rating double")
     ranked = top_n_per_group(df, ["genre"], accent_insensitive_order(), 10).orderBy("rank")
     assert [r.title for r in ranked.collect()] == ["apple", "Ete", "été", "Zed"]
+
+
+def test_titles_with_line_breaks_survive_delivery(spark, scratch_dir):
+    from reelrank.schemas import BEST_RATED
+    from reelrank.sources.files import deliver_single_file
+    # Made-up titles holding line breaks, quotes and separators.
+    rows = [("Drama", "Two\nLines", 2001, 4.5), ("Drama", 'A "Quiet";\r\nHill', 2000, 4.0), ("Action", "Plain", 1999, 3.0)]
+    df = spark.createDataFrame(rows, BEST_RATED)
+    got = deliver_single_file(df, os.path.join(scratch_dir, "out"), ["genre", "title", "year", "rating"],
+                              [("genre", "asc"), ("title", "asc")], BEST_RATED)
+    assert sorted(map(tuple, got.collect())) == sorted(rows)
