@@ -106,11 +106,27 @@ class FirstDeliveries:
             handler(written.select(*EVENT_COLUMNS), batch_id)
 
 
+STATE_PARTITIONS_CONF = "spark.reelrank.statePartitions"
+
+
 def run_until_caught_up(stream: DataFrame, handler: Handler, checkpoint: str,
                         output_mode: str = "append") -> None:
-    """Process everything available now, then stop (restartable from ``checkpoint``)."""
-    query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    """Process everything available now, then stop (restartable from ``checkpoint``).
+
+    A stateful query keeps as many state partitions as there are shuffle partitions
+    when it first starts (the checkpoint then remembers them);
+    ``spark.reelrank.statePartitions``, when set, is used for that first start.
+    """
+    spark = stream.sparkSession
+    state_partitions = spark.conf.get(STATE_PARTITIONS_CONF, None)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    if state_partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    try:
+        query = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
+                 .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
 
 
