@@ -42,7 +42,8 @@ def split_genres_recursive(raw_movies: DataFrame, view_name: str = "usable_movie
     """Same rows as :func:`clean_movies`, peeling one genre per step of a recursive CTE.
 
     Recursion depth equals the longest genre list; the session's recursion row and
-    level limits are lifted for the statement, since a limit would silently cut lists.
+    level limits are lifted (a session setting, since the statement runs lazily),
+    as a limit would silently cut lists.
     """
     spark = raw_movies.sparkSession
     title, year = title_and_year("title_year", "trailing")

@@ -1,6 +1,7 @@
 """End-to-end pipelines, and jobs that run them over a folder of stored tables.
 
-Every job is a function ``job(spark, tables_dir) -> DataFrame`` that reads
-``<tables_dir>/<table>.parquet``, runs its pipeline on Spark, writes what the job
-delivers (files, tables) and returns its result as a DataFrame.
+Most jobs are functions ``job(spark, tables_dir) -> DataFrame`` that read
+``<tables_dir>/<table>.parquet``, run their pipeline on Spark, write what the job
+delivers (files, tables) and return the result as a DataFrame.  The plain-CSV jobs
+of :mod:`reelrank.plans.files` take file paths instead.
 """
