@@ -8,6 +8,7 @@ import pytest
 from reelrank.operators.search import Search
 from reelrank.plans import files
 
+# Made-up catalog and rating files for the test, one edge case per row or two.
 MOVIES = """movie_id,title_year,genres
 1,Amber Road (1995),Action|Comedy
 2,"Harbor, The (2001)",Action
@@ -120,6 +121,7 @@ def test_rounding_is_half_up_without_double_rounding(spark):
     from pyspark.sql import Row
 
     from reelrank.operators.ratings import movie_means
+    # Made-up ratings whose means sit on a rounding half and near a double-rounding trap.
     rows = ([Row(movie_id=1, rating=3.0)] * 31 + [Row(movie_id=1, rating=4.0)]
             + [Row(movie_id=2, rating=3.0)] * 10_000 + [Row(movie_id=2, rating=3.5)])
     df = spark.createDataFrame(rows, "movie_id bigint, rating double").selectExpr(

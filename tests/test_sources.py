@@ -23,6 +23,7 @@ def test_csv_writer_round_trip_keeps_quotes_and_separators(spark, scratch_dir):
 
 def test_csv_view_reads_headed_quoted_files(spark, scratch_dir):
     path = os.path.join(scratch_dir, "movies.csv")
+    # A made-up catalog file for the test.
     with open(path, "w", encoding="utf-8", newline="") as f:
         f.write('movie_id,title_year,genres\r\n1,"Harbor, The (2001)",Action\r\n2,"A ""Quiet"" Hill (2010)",Drama\r\n')
     files.csv_view(spark, "landed_movies_view", path, MOVIE_CATALOG)
@@ -31,6 +32,7 @@ def test_csv_view_reads_headed_quoted_files(spark, scratch_dir):
 
 
 def test_sorted_parts_have_one_header_in_order(spark, scratch_dir):
+    # Made-up result rows for the test.
     rows = [(f"G{i % 3}", f"T{i:03d}", 1990 + i % 7, float(i % 5)) for i in range(200)]
     df = spark.createDataFrame(rows, BEST_RATED).repartition(5)
     out = os.path.join(scratch_dir, "parts")
