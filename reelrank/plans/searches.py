@@ -111,7 +111,10 @@ def _rated(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def answer_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Best-rated movies per genre for every submitted search, each under its own filters and N."""
+    """Best-rated movies per genre for every submitted search, each under its own filters and N.
+
+    The rated rows are stored once: requests with and without N read them separately.
+    """
     rows = reliable_checkpoint(_rated(spark, tables_dir))
     requests = tables.search_requests(spark, tables_dir)
     ranked = rank_requests(request_matches(rows, requests), BEST_RATED_ORDER, requests)
