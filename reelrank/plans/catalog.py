@@ -17,8 +17,8 @@ from reelrank.operators.cleaning import clean_movies as clean_catalog
 from reelrank.operators.cleaning import split_genres_recursive as peel_genres
 from reelrank.operators.ratings import movie_means, rating_sums, usable_ratings
 from reelrank.plans.best_rated import CLEAN_ROWS_SQL, MEANS_SQL
-from reelrank.session import new_run_dir, reliable_checkpoint
-from reelrank.sources import tables
+from reelrank.session import reliable_checkpoint
+from reelrank.sources import store, tables
 
 
 def clean_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -172,12 +172,21 @@ def rating_quality(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+RATING_QUALITY_DDL = ("total_rows BIGINT, null_movie_rows BIGINT, null_rating_rows BIGINT, orphan_rows BIGINT, "
+                      "off_scale_rows BIGINT, bad_time_rows BIGINT, repeated_rows BIGINT, rerated_pairs BIGINT")
+
+
 def rating_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validation summary of the landed ratings, stored next to the load it describes."""
+    """Validation summary of the landed ratings, stored as a table of the landing database.
+
+    The landing database is the one :func:`reelrank.plans.stored.load_landing_tables`
+    fills from the same source folder, so the report sits next to the load it describes.
+    """
     report = rating_quality(tables.user_ratings(spark, tables_dir), tables.movie_catalog(spark, tables_dir))
-    path = new_run_dir(spark, "rating_quality_report")
-    report.write.parquet(path)
-    return spark.read.parquet(path)
+    database = store.ensure_database(spark, store.store_for(tables_dir, store.LANDING_DATABASE))
+    store.recreate_table(spark, database, "rating_quality_report", RATING_QUALITY_DDL)
+    return store.overwrite_table(report, database, "rating_quality_report")
+
 
 
 def catalog_quality(catalog: DataFrame) -> DataFrame:

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,12 +18,7 @@ from reelrank.session import new_run_dir, reliable_checkpoint
 from reelrank.sources import lines as parse
 from reelrank.sources import store, tables
 from reelrank.sources.files import deliver_single_file
-
-
-def store_for(tables_dir: str, prefix: str = "reelrank") -> str:
-    """Database name of the stored tables fed from one source folder."""
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
-    return f"{prefix}_{digest}"
+from reelrank.sources.store import store_for
 
 
 def parse_movie_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

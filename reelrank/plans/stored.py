@@ -27,8 +27,8 @@ from reelrank.plans.best_rated import (
     TOP_RATED_BY_GENRE_SQL,
     project_best_rated,
 )
-from reelrank.plans.deliveries import store_for
 from reelrank.sources import store, tables
+from reelrank.sources.store import store_for
 
 LANDING = ("landing_movies", "landing_ratings")
 CLEAN = ("clean_movies", "clean_ratings")
@@ -75,7 +75,7 @@ def search_stored(spark: SparkSession, database: str, search: Search = Search(n=
 
 def load_landing_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Create the database and landing tables and bulk-load the raw tables into them."""
-    database = store_for(tables_dir, "reelrank_landing")
+    database = store_for(tables_dir, store.LANDING_DATABASE)
     store.ensure_database(spark, database)
     store.recreate_table(spark, database, "landing_movies", store.LANDING_MOVIES_DDL)
     store.recreate_table(spark, database, "landing_ratings", store.LANDING_RATINGS_DDL)

@@ -7,12 +7,17 @@ partitions, so rerunning a job gives the same tables rather than doubled rows.
 
 from __future__ import annotations
 
+import hashlib
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.session import reliable_checkpoint, work_dir
 
 DEFAULT_DATABASE = "reelrank"
+# Prefix of the database holding a source folder's landing tables and their reports.
+LANDING_DATABASE = "reelrank_landing"
 
 LANDING_MOVIES_DDL = "movie_id BIGINT, title_year STRING, genres STRING"
 LANDING_RATINGS_DDL = "user_id BIGINT, movie_id BIGINT, rating DECIMAL(5,2), rated_at STRING"
@@ -25,6 +30,12 @@ LOADED_FILES_DDL = "file_name STRING, rows BIGINT"
 QUARANTINE_DDL = "file_name STRING, line_no BIGINT, line STRING"
 
 
+def store_for(tables_dir: str, prefix: str = DEFAULT_DATABASE) -> str:
+    """Database name of the stored tables fed from one source folder."""
+    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
+    return f"{prefix}_{digest}"
+
+
 def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 

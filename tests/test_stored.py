@@ -43,7 +43,7 @@ def test_stored_search_prunes_genres_and_reads_buckets(spark):
     import io
 
     from reelrank.operators.search import Search
-    from reelrank.plans.deliveries import store_for
+    from reelrank.sources.store import store_for
     from reelrank.sources import tables
     t = tables_dir("sf0.001")
     database = store_for(t, "reelrank_layout")
