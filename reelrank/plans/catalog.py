@@ -16,6 +16,8 @@ from reelrank.functions.titles import TRAILING_YEAR, is_untagged
 from reelrank.operators.cleaning import clean_movies as clean_catalog
 from reelrank.operators.cleaning import split_genres_recursive as peel_genres
 from reelrank.operators.ratings import movie_means, rating_sums, usable_ratings
+from reelrank.operators.search import Search
+from reelrank.plans import best_rated
 from reelrank.plans.best_rated import CLEAN_ROWS_SQL, MEANS_SQL
 from reelrank.session import reliable_checkpoint
 from reelrank.sources import store, tables
@@ -221,6 +223,20 @@ def catalog_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return catalog_quality(tables.movie_catalog(spark, tables_dir))
 
 
+def top_rated_first_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-rated ten per genre when the year is the first four-digit year anywhere in the field."""
+    movies, ratings = tables.movie_catalog(spark, tables_dir), tables.user_ratings(spark, tables_dir)
+    return best_rated.project_best_rated(
+        best_rated.best_rated(movies, ratings, Search(n=best_rated.TOP_N), year_rule="first"))
+
+
+def newest_any_digits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Newest ten per genre when a trailing parenthesized year may have any number of digits."""
+    ranked = best_rated.newest(tables.movie_catalog(spark, tables_dir), Search(n=best_rated.TOP_N),
+                               year_rule="any_digits")
+    return best_rated.project_newest(ranked)
+
+
 # ---------------------------------------------------------------------------
 # Result SQL (DuckDB dialect) over views named after the stored tables.
 
@@ -348,3 +364,13 @@ SELECT count(*) AS total_rows,
            AND len(list_filter(string_split(genres, '|'), lambda t: t <> '')) > 0) AS clean_movie_ids
 FROM movie_catalog
 """
+
+TOP_RATED_FIRST_YEAR_SQL = "WITH clean AS (" + CLEAN_MOVIES_FIRST_YEAR_SQL + ")," + MEANS_SQL + """
+SELECT genre, title, year, rating FROM clean JOIN means USING (movie_id)
+QUALIFY row_number() OVER (PARTITION BY genre ORDER BY rating DESC, year DESC, title, movie_id) <= 10
+"""
+
+NEWEST_ANY_DIGITS_SQL = "WITH clean AS (" + CLEAN_MOVIES_ANY_DIGITS_SQL + """)
+SELECT genre, title, year FROM clean
+QUALIFY row_number() OVER (PARTITION BY genre ORDER BY year DESC, title, movie_id) <= 10
+"""

@@ -20,9 +20,21 @@ CASES = [
     (c.catalog_quality_report, c.CATALOG_QUALITY_REPORT_SQL),
 ]
 
+OTHER_RULE_CASES = [
+    (c.top_rated_first_year, c.TOP_RATED_FIRST_YEAR_SQL),
+    (c.newest_any_digits, c.NEWEST_ANY_DIGITS_SQL),
+]
+
 
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[x[0].__name__ for x in CASES])
 def test_matches_result_sql(spark, job, sql, which):
     d = tables_dir(which)
     assert_same_rows(job(spark, d), sql, d)
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job,sql", OTHER_RULE_CASES, ids=[x[0].__name__ for x in OTHER_RULE_CASES])
+def test_other_year_rules_end_to_end(spark, job, sql, which):
+    d = tables_dir(which)
+    assert_same_rows(job(spark, d), sql, d)
