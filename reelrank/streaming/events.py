@@ -66,13 +66,14 @@ def earliest_copies(batch: DataFrame) -> DataFrame:
 
 # Events are stored in blocks of this many consecutive event ids, so that a batch
 # looks up earlier deliveries only in the blocks its own ids fall in.
-ID_BLOCK = 1 << 20
+ID_BLOCK_BITS = 20
 BLOCK_COL = "id_block"
 STORED_EVENTS = StructType(list(RATING_EVENTS.fields) + [StructField(BLOCK_COL, LongType(), True)])
 
 
 def id_block(event_id: str = "event_id") -> Column:
-    return F.floor(F.col(event_id) / F.lit(ID_BLOCK)).cast("long")
+    """Block of 2^20 consecutive ids, in exact 64-bit integer arithmetic."""
+    return F.shiftright(F.col(event_id), ID_BLOCK_BITS)
 
 
 class FirstDeliveries:
