@@ -42,3 +42,17 @@ def test_result_sorted_by_genre_then_rank(spark):
     got = [tuple(r) for r in b.top_rated_by_genre(spark, d).collect()]
     keys = [(g, -r, -y, t) for g, t, y, r in got]
     assert keys == sorted(keys)
+
+
+def test_search_parameter_semantics(spark):
+    from reelrank.operators.search import Search
+    from reelrank.sources import tables
+    with pytest.raises(ValueError):
+        Search(n=-1)
+    d = tables_dir("sf0.001")
+    movies, ratings = tables.movie_catalog(spark, d), tables.user_ratings(spark, d)
+    assert b.best_rated(movies, ratings, Search(n=0)).count() == 0
+    everything = b.best_rated(movies, ratings, Search(n=None)).count()
+    assert b.best_rated(movies, ratings, Search(year_from=0)).count() == everything
+    assert b.best_rated(movies, ratings, Search(year_to=0)).count() == 0
+    assert b.best_rated(movies, ratings, Search(genres="|")).count() == everything
