@@ -1,0 +1,77 @@
+"""Secrets in documents, with a random forest that removes false findings.
+
+A finding is a long run of key characters with a digit in it.  Most such runs are harmless:
+checksums, file names, versions.  The forest tells them apart by length, how often the kind of
+character changes, coverage by dictionary words, being part of a path, and the words before.
+It is trained from labelled findings.  Finding, features and scoring are Spark expressions.
+
+Null and empty texts have no findings.  Each occurrence is a finding of its own, in repeated rows
+too.  Extra columns are ignored.  The result shows the first four characters only and a digest.
+"""
+
+from __future__ import annotations
+
+from pyspark.ml import PipelineModel, Pipeline
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from reelrank.llm.common import text_of
+
+KEY = "A-Za-z0-9+/_-"
+FINDING = rf"(?<![{KEY}])(?=[A-Za-z+/_-]{{0,64}}[0-9])[{KEY}]{{16,}}={{0,2}}"
+#: Characters looked at before and after a finding.
+AROUND = 48
+#: Words that harmless names are made of.
+DICTIONARY = (
+    "test example sample dummy user name image photo file page main index build release version module package source "
+    "config default static assets public local data report document backup archive download upload http www html json"
+).split()
+SECRET_WORDS = "password|passwd|pwd|secret|token|api.?key|access.?key|auth|credential|bearer|private"
+HARMLESS_WORDS = "commit|checksum|sha|md5|hash|digest|revision|uuid|guid|etag|version|build|image|file|page|see"
+FEATURES = ["length", "digits", "upper", "changes", "distinct", "dictionary", "slashes", "in_path", "assigned", "quoted", "secret_word", "harmless_word"]
+
+
+def findings(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
+    """A row per finding: ``keep``, its number in the text, the ``value``, and what stands ``before`` and ``after``."""
+    found = docs.select(*keep, text_of(text).alias("_text")).select(*keep, "_text", F.regexp_extract_all("_text", F.lit(FINDING), F.lit(0)).alias("_found"))
+    gaps = found.where(F.size("_found") > 0).select(*keep, "_found", F.split("_text", FINDING, -1).alias("_gaps"))
+    each = F.transform("_found", lambda value, i: F.struct(
+        (i + 1).alias("finding"), value.alias("value"),
+        F.right(F.get("_gaps", i), F.lit(AROUND)).alias("before"), F.left(F.get("_gaps", i + 1), F.lit(AROUND)).alias("after"),
+    ))
+    return gaps.select(*keep, F.explode(each).alias("_each")).select(*keep, "_each.*")
+
+
+def with_features(found: DataFrame) -> DataFrame:
+    value, before = F.col("value"), F.lower("before")
+    n = F.length(value)
+    share = lambda pattern: F.regexp_count(value, F.lit(pattern)) / n
+    flag = lambda condition: condition.cast("double")
+    return found.withColumns({
+        "length": n.cast("double"), "digits": share("[0-9]"), "upper": share("[A-Z]"),
+        "changes": share("(?<=[a-z])(?![a-z]).|(?<=[A-Z])(?![A-Z]).|(?<=[0-9])(?![0-9])."),
+        "distinct": F.size(F.array_distinct(F.split(value, ""))) / n,
+        "dictionary": 1 - F.length(F.regexp_replace(F.lower(value), "|".join(DICTIONARY), "")) / n,
+        "slashes": share("/"), "in_path": flag(before.rlike(r"[./\\:]$") | F.col("after").rlike(r"^\.[a-z]{2,4}\b")),
+        "assigned": flag(before.rlike(r"[=:]\s*[\"']?$")), "quoted": flag(before.rlike("[\"']$")),
+        "secret_word": flag(before.rlike(rf"({SECRET_WORDS})\W*$")), "harmless_word": flag(before.rlike(rf"\b({HARMLESS_WORDS})\W*$")),
+    })
+
+
+def fit(labelled: DataFrame, trees: int = 20, depth: int = 5) -> PipelineModel:
+    """Train from findings with columns ``value, before, after`` and ``label`` (1: a secret)."""
+    forest = RandomForestClassifier(featuresCol="_vector", labelCol="label", numTrees=trees, maxDepth=depth, seed=11, rawPredictionCol="_raw", probabilityCol="_chance", predictionCol="_guess")
+    return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="_vector"), forest]).fit(with_features(labelled))
+
+
+def scan(docs: DataFrame, model: PipelineModel, id_column: str = "doc_id", text: str = "text", threshold: float = 0.5) -> DataFrame:
+    """One row per finding: ``doc_id, finding, shown, value_sha256, score, secret``."""
+    found = findings(docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text")), ["doc_id"])
+    score = vector_to_array("_chance")[1]
+    return model.transform(with_features(found)).select(
+        "doc_id", "finding", F.left("value", F.lit(4)).alias("shown"), F.sha2(F.col("value").cast("binary"), 256).alias("value_sha256"),
+        score.alias("score"), (score >= threshold).alias("secret"),
+    )
