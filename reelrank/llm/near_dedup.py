@@ -12,7 +12,7 @@ none of the ``BANDS`` buckets with a chance below 1 in 40,000.
 **Links.**  Equal word sequences are settled first and go on as one.  A bucket never emits all
 its pairs.  Its most central member, the one with the most company over all bands, is compared
 with the others, and confirmed links are merged into components.  Members still apart from
-their bucket's centre meet the 16 and then the 128 most central ones, as long as that finds new links.
+their bucket's centre meet the 16 and then the 64 most central ones, as long as that finds new links.
 Buckets of up to 16 documents are thereby compared in full.  In a larger one, a document can
 only be missed if it is linked to none of the tried centres; documents that share rare
 shingles also share small buckets, where they are compared directly.
@@ -30,7 +30,7 @@ from functools import lru_cache, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.common import shuffle_partitions, stored, text_of
@@ -39,7 +39,7 @@ SHINGLE = 5
 ROWS, BANDS = 5, 40
 PLACES = 1 << 20
 #: Central members that a bucket's others are compared with, round by round.
-CENTRES = (1, 16, 128)
+CENTRES = (1, 16, 64)
 #: Tasks that share the partners of one document.
 PARTS = 32
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -141,8 +141,8 @@ def shingle_sets(texts: DataFrame) -> DataFrame:
     return texts.select("id", "text").mapInArrow(run, "id long, names binary")
 
 
-def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``a, b`` whose full sets are similar enough.
+def compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` with the number of shingles they share, and whether that links them.
 
     A central ``a`` may have very many partners, so they are dealt to several tasks, each of
     which gets the set of ``a`` once.
@@ -150,23 +150,23 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            last, own, keep = None, None, []
+            last, own, found, linked = None, None, [], []
             for k, a in enumerate(batch.column(0).to_pylist()):
                 if a != last:
                     last, own = a, unpacked(batch.column(2)[k].as_py())
                 both = np.concatenate([own, unpacked(batch.column(3)[k].as_py())])
                 both.sort(kind="stable")
                 shared = int(np.count_nonzero(both[1:] == both[:-1]))
-                if 100 * shared >= 75 * (len(both) - shared):
-                    keep.append(k)
-            yield batch.select([0, 1]).take(pa.array(keep, pa.int64()))
+                found.append(shared)
+                linked.append(100 * shared >= 75 * (len(both) - shared))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.int64()), pa.array(linked, pa.bool_())], ["a", "b", "shared", "linked"])
 
     tasks = shuffle_partitions(pairs.sparkSession)
     dealt = pairs.withColumn("part", F.pmod(F.xxhash64("b"), F.lit(PARTS)))
     own = dealt.select("a", "part").distinct().join(sets.select(F.col("id").alias("a"), F.col("names").alias("names_a")), "a")
     other = dealt.join(sets.select(F.col("id").alias("b"), F.col("names").alias("names_b")), "b")
     joined = other.repartition(tasks, "a", "part").join(own, ["a", "part"]).select("a", "b", "names_a", "names_b")
-    return joined.mapInArrow(run, "a long, b long")
+    return joined.mapInArrow(run, "a long, b long, shared long, linked boolean")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -189,6 +189,17 @@ def components(links: DataFrame) -> DataFrame:
         labels = moved.select("id", "component")
 
 
+def may_link() -> Column:
+    """Whether two sets can be similar enough, by their sizes and what each shares with its bucket's hub.
+
+    Two sets have at most the smaller of their shares of the hub in common, and the smaller
+    of their rests.  This drops no link.
+    """
+    size, size_a, hub, hub_a = F.col("n_shingles"), F.col("n_shingles_a"), F.col("with_hub"), F.col("with_hub_a")
+    most = F.coalesce(F.least(size, size_a, F.when(hub.isNotNull() & hub_a.isNotNull(), F.least(hub, hub_a) + F.least(size - hub, size_a - hub_a))), F.least(size, size_a))
+    return most * 100 >= (size + size_a - most) * 75
+
+
 def linked_components(members: DataFrame, docs: DataFrame) -> DataFrame | None:
     """``id, component`` of all linked documents; none if there is no link.
 
@@ -201,24 +212,29 @@ def linked_components(members: DataFrame, docs: DataFrame) -> DataFrame | None:
     weights = shared.groupBy("id").agg(F.sum("company").alias("weight"))
     shared = stored(shared.join(weights, "id").select("key", "id", "n_shingles", "weight"), "weighed-buckets")
     sets = stored(shingle_sets(docs.join(weights.select("id"), "id")), "shingle-sets")
-    links, own, tried = None, shared.withColumn("component", F.col("id")), 0
+    links, own, tried = None, shared.withColumns({"component": F.col("id"), "with_hub": F.lit(None).cast("long")}), 0
     rank = F.row_number().over(Window.partitionBy("key").orderBy(F.desc("weight"), "id"))
     for centres in CENTRES:
         central = stored(
             own.withColumn("rank", rank).where(F.col("rank") <= centres).where(F.col("rank") > tried)
-            .select("key", *[F.col(c).alias(f"{c}_a") for c in ("id", "n_shingles", "weight", "component")]),
+            .select("key", *[F.col(c).alias(f"{c}_a") for c in ("id", "n_shingles", "weight", "component", "with_hub")]),
             "bucket-centres",
         )
         outranked = (F.col("weight_a") > F.col("weight")) | ((F.col("weight_a") == F.col("weight")) & (F.col("id_a") < F.col("id")))
-        alike = F.least("n_shingles", "n_shingles_a") * 100 >= F.greatest("n_shingles", "n_shingles_a") * 75
-        met = own.join(central, "key").where(outranked & alike & (F.col("component") != F.col("component_a")))
+        met = own.join(central, "key").where(outranked & (F.col("component") != F.col("component_a")) & may_link())
         pairs = met.select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct()
-        found = stored(confirmed(pairs, sets), "confirmed-links")
+        seen = stored(compared(pairs, sets), "compared-pairs")
+        found = seen.where("linked").select("a", "b")
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
-        labels, tried = components(links), centres
-        own = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        labels = components(links)
+        if not tried:
+            hubs = central.select("key", F.col("id_a").alias("a"))
+            counts = seen.select("a", F.col("b").alias("id"), F.col("shared").alias("with_hub"))
+            known = F.when(F.col("a") == F.col("id"), F.col("n_shingles")).otherwise(F.col("with_hub"))
+            shared = stored(shared.join(hubs, "key").join(counts, ["a", "id"], "left").withColumn("with_hub", known).drop("a"), "buckets-with-hubs")
+        own, tried = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), centres
     return None if links is None else labels
 
 
