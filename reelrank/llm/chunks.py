@@ -11,19 +11,27 @@ class ChunkTable(dict):
     """Token ids of the distinct chunks met so far, as one flat array with offsets.
 
     Maps a chunk to its row; new chunks get the next row and are encoded together by
-    ``encode_new``.  The table starts afresh once it holds ``most`` chunks, which bounds
-    its memory and changes no result.
+    ``encode_new``.  Once the table holds ``most`` chunks, it keeps only those used most often.
+    This bounds its memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most: int = 200_000):
+    def __init__(self, encode: Callable[[list[str]], Iterable[list[int]]], most: int = 300_000):
         super().__init__()
         self.encode, self.most = encode, most
-        self.start_afresh()
+        self.new: list[str] = []
+        self.flat, self.begins, self.sizes, self.uses = (np.zeros(0, t) for t in (np.uint32, np.int64, np.int64, np.int64))
 
-    def start_afresh(self) -> None:
+    def keep_frequent(self) -> None:
+        """Halve the table at least; the counts of uses start again."""
+        least = max(2, int(np.partition(self.uses, len(self.uses) // 2)[len(self.uses) // 2]) + 1)
+        kept = np.flatnonzero(self.uses >= least)
+        words = list(self)
         self.clear()
-        self.new: list[str] = []
-        self.flat, self.begins, self.sizes = (np.zeros(0, t) for t in (np.uint32, np.int64, np.int64))
+        self.update((words[row], k) for k, row in enumerate(kept.tolist()))
+        self.flat = self.joined_from(kept)
+        self.sizes = self.sizes[kept]
+        self.begins = np.cumsum(self.sizes) - self.sizes
+        self.uses = np.zeros(len(kept), np.int64)
 
     def __missing__(self, chunk: str) -> int:
         self[chunk] = row = len(self)
@@ -43,12 +51,15 @@ class ChunkTable(dict):
     def encode_texts(self, texts: Iterable[list[str]]) -> list[np.ndarray]:
         """The ids of each text, given as its chunks in order."""
         if len(self) >= self.most:
-            self.start_afresh()
+            self.keep_frequent()
         rows = [np.fromiter(map(self.__getitem__, chunks), np.int32) for chunks in texts]
         self.encode_new()
-        return [self.joined(r) for r in rows]
+        uses = np.bincount(np.concatenate([np.zeros(0, np.int32), *rows]), minlength=len(self))
+        uses[: len(self.uses)] += self.uses
+        self.uses = uses
+        return [self.joined_from(r) for r in rows]
 
-    def joined(self, rows: np.ndarray) -> np.ndarray:
+    def joined_from(self, rows: np.ndarray) -> np.ndarray:
         sizes = self.sizes[rows]
         ends = np.cumsum(sizes)
         if not len(ends) or not ends[-1]:

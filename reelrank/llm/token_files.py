@@ -17,6 +17,7 @@ end id only.  Rows without an id come first, repeated ids follow each other.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,6 +35,15 @@ BLOCK_IDS = 65_536
 CHUNK_FIELDS = "slice int, chunk int, start long, n_ids long, doc_ids array<long>, sizes array<long>, planes array<binary>"
 
 
+#: Python splits at these control characters, Unicode white space doesn't include them.
+NOT_SPACE = re.compile("[\x1c-\x1f]")
+WORD = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
+def words(text: str) -> list[str]:
+    return WORD.findall(text) if NOT_SPACE.search(text) else text.split()
+
+
 def to_planes(ids: np.ndarray, bits: bool = False) -> list[bytes]:
     """The compressed planes of all blocks: 4 byte planes, or 32 bit planes, for each block."""
     pack = zstandard.ZstdCompressor(level=3).compress
@@ -66,7 +76,7 @@ def word_table(tokenizer_file: str) -> ChunkTable:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    return ChunkTable(lambda words: (e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)))
+    return ChunkTable(lambda new: (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)))
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, bits: bool = False,
@@ -102,7 +112,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         for batch in batches:
             slices, keys, done = batch.column(0).to_pylist(), batch.column(1).to_pylist(), 0
             for texts in portions(batch.column(2).to_pylist()):
-                for found in table.encode_texts(t.split() for t in texts):
+                for found in table.encode_texts(map(words, texts)):
                     if slices[done] != now:
                         yield from flush()
                         now, chunk, start = slices[done], 0, 0
