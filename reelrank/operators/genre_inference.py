@@ -34,7 +34,7 @@ def title_words(title_year: str | Column = "title_year") -> Column:
     """Distinct lower-case words of a title field, without the parenthesized year."""
     t = F.col(title_year) if isinstance(title_year, str) else title_year
     text = F.lower(F.regexp_replace(t, r"\([0-9]+\)", " "))
-    return F.array_distinct(F.filter(F.split(text, r"(?U)[^\p{L}\p{N}]+"), lambda w: F.length(w) >= 3))
+    return F.array_distinct(F.filter(F.split(text, r"(?U)[^\p{L}\p{N}]+"), lambda w: F.length(w) >= 1))
 
 
 def tagged_genres(catalog: DataFrame) -> DataFrame:

@@ -53,12 +53,11 @@ class Search:
         return self.genres if isinstance(self.genres, str) else "|".join(self.genres)
 
     def genre_list(self) -> list[str] | None:
-        """Non-empty genre tokens, untrimmed; ``None`` when no genre filter applies."""
+        """Non-empty genre tokens, untrimmed; an empty list matches nothing, ``None`` means no filter."""
         text = self.genre_text()
         if text is None:
             return None
-        tokens = [t for t in text.split("|") if t != ""]
-        return tokens if tokens else None
+        return [t for t in text.split("|") if t != ""]
 
 
 def genre_condition(genre: Column, search: Search) -> Column | None:

@@ -68,20 +68,18 @@ def latest_updates(parsed_movies: DataFrame) -> DataFrame:
 def merge_new_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert delivered catalog lines into the stored catalog, keyed by movie id.
 
-    The stored catalog starts as ``movie_catalog`` (one row per id); new ids are
-    added and resent ids replaced whole.  The upsert is applied twice to show that
-    reapplying the same files changes nothing.  Lines that fail to parse are
-    quarantined.
+    The stored catalog starts as ``movie_catalog`` (one row per id) and keeps what earlier
+    deliveries added; new ids are added and resent ids replaced whole, so applying the same
+    files again changes nothing.  Lines that fail to parse are quarantined.
     """
     lines = tables.landed_lines(spark, tables_dir)
     database = store.ensure_database(spark, store_for(tables_dir))
-    store.recreate_table(spark, database, "catalog", store.CATALOG_DDL)
-    stored = tables.movie_catalog(spark, tables_dir).dropDuplicates(["movie_id"])
-    store.overwrite_table(stored, database, "catalog")
+    catalog = store.ensure_table(spark, database, "catalog", store.CATALOG_DDL)
+    if spark.table(catalog).isEmpty():
+        store.overwrite_table(tables.movie_catalog(spark, tables_dir).dropDuplicates(["movie_id"]), database, "catalog")
     store.ensure_table(spark, database, "quarantine", store.QUARANTINE_DDL)
     store.overwrite_table(parse.quarantine_lines(lines), database, "quarantine")
     updates = reliable_checkpoint(latest_updates(parse.parse_movie_lines(lines)))
-    store.upsert_by_key(spark, database, "catalog", updates, "movie_id")
     return store.upsert_by_key(spark, database, "catalog", updates, "movie_id")
 
 

@@ -55,11 +55,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession) -> str:
-    """Root folder for job outputs and stored tables (shared, like the checkpoints)."""
+    """Root folder for job outputs and stored tables (shared, like the checkpoints).
+
+    Without a setting of its own it lies in ``spark.checkpoint.dir`` as named, not in the
+    folder that Spark adds there for each application, so later applications find it.
+    """
     configured = spark.conf.get(WORK_DIR_CONF, None)
     if configured:
         return configured.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/reelrank-work"
+    return (spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or checkpoint_dir(spark)).rstrip("/") + "/reelrank-work"
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

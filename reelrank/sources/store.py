@@ -1,14 +1,14 @@
 """Stored tables: landing and clean tables in a database, upserts and per-file loads.
 
 Tables are Parquet tables of a database whose location lies under the job's work
-folder (shared storage on a cluster).  Writes replace whole tables or whole table
+folder (shared storage on a cluster).  Each table has a fixed path there, and a later
+application attaches to the files that it finds.  Writes replace whole tables or whole table
 partitions, so rerunning a job gives the same tables rather than doubled rows.
 """
 
 from __future__ import annotations
 
 import hashlib
-import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,8 +31,8 @@ QUARANTINE_DDL = "file_name STRING, line_no BIGINT, line STRING"
 
 
 def store_for(tables_dir: str, prefix: str = DEFAULT_DATABASE) -> str:
-    """Database name of the stored tables fed from one source folder."""
-    digest = hashlib.sha1(os.path.abspath(tables_dir).encode()).hexdigest()[:10]
+    """Database name of the stored tables fed from one source folder, a local path or any URI."""
+    digest = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:10]
     return f"{prefix}_{digest}"
 
 
@@ -40,10 +40,13 @@ def qualified(database: str, table: str) -> str:
     return f"`{database}`.`{table}`"
 
 
+def database_path(spark: SparkSession, database: str) -> str:
+    return f"{work_dir(spark)}/warehouse/{database}.db"
+
+
 def ensure_database(spark: SparkSession, database: str = DEFAULT_DATABASE) -> str:
     """Create the database if absent, located under the work folder."""
-    location = f"{work_dir(spark)}/warehouse/{database}.db"
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}` LOCATION '{database_path(spark, database)}'")
     return database
 
 
@@ -59,24 +62,27 @@ def bucket_count(spark: SparkSession) -> int:
 
 def recreate_table(spark: SparkSession, database: str, table: str, ddl: str,
                    partitioned_by: str | None = None, bucketed_by: str | None = None) -> str:
-    """Drop and create an empty Parquet table of this database.
+    """Define a table anew; :func:`overwrite_table` then replaces the rows of earlier runs.
 
     ``bucketed_by`` clusters the rows into :func:`bucket_count` buckets of that key, so
     two tables bucketed alike join on it without a shuffle.
     """
-    name = qualified(database, table)
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    partitions = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
-    buckets = f" CLUSTERED BY ({bucketed_by}) INTO {bucket_count(spark)} BUCKETS" if bucketed_by else ""
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{partitions}{buckets}")
-    return name
+    spark.sql(f"DROP TABLE IF EXISTS {qualified(database, table)}")
+    return ensure_table(spark, database, table, ddl, partitioned_by, bucketed_by)
 
 
 def ensure_table(spark: SparkSession, database: str, table: str, ddl: str,
-                 partitioned_by: str | None = None) -> str:
+                 partitioned_by: str | None = None, bucketed_by: str | None = None) -> str:
+    """Attach to the table at its fixed path, with the rows of earlier applications; create it if absent."""
     name = qualified(database, table)
+    if spark.catalog.tableExists(name):
+        return name
     partitions = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({ddl}) USING parquet{partitions}")
+    buckets = f" CLUSTERED BY ({bucketed_by}) INTO {bucket_count(spark)} BUCKETS" if bucketed_by else ""
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{partitions}{buckets} LOCATION '{database_path(spark, database)}/{table}'")
+    if partitioned_by:
+        spark.table(name).limit(0).write.insertInto(name)  # makes the folder where there is none yet
+        spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
     return name
 
 

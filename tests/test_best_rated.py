@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, tables_dir
+from table_checks import assert_same_rows, tables_dir
 from reelrank.plans import best_rated as b
 
 CASES = [
@@ -55,4 +55,4 @@ def test_search_parameter_semantics(spark):
     everything = b.best_rated(movies, ratings, Search(n=None)).count()
     assert b.best_rated(movies, ratings, Search(year_from=0)).count() == everything
     assert b.best_rated(movies, ratings, Search(year_to=0)).count() == 0
-    assert b.best_rated(movies, ratings, Search(genres="|")).count() == everything
+    assert b.best_rated(movies, ratings, Search(genres="|")).count() == 0

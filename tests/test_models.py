@@ -3,7 +3,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import duck, tables_dir
+from table_checks import duck, tables_dir
 from reelrank.plans import models
 from reelrank.sources import tables
 

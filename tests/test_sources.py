@@ -5,7 +5,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from conftest import normalized_rows, tables_dir
+from table_checks import normalized_rows, tables_dir
 from reelrank.operators.ratings import merge_sums, rating_sums
 from reelrank.schemas import BEST_RATED, MOVIE_CATALOG
 from reelrank.sources import files, tables

@@ -1,6 +1,6 @@
 import pytest
 
-from conftest import assert_same_rows, normalized_rows, tables_dir
+from table_checks import assert_same_rows, normalized_rows, tables_dir
 from reelrank.plans import catalog, deliveries, stored
 
 CASES = [

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, duck, normalized_rows, tables_dir
+from table_checks import assert_same_rows, duck, normalized_rows, tables_dir
 from reelrank.streaming import events as ev
 from reelrank.schemas import RATING_EVENTS
 from reelrank.streaming import requests as rq
