@@ -82,8 +82,8 @@ def feature_columns(lexicon: frozenset[str], text: str = "text") -> Column:
     )
 
 
-def flat(features: str) -> list[Column]:
-    return [F.col(f"{features}.words.{f}") for f in FEATURES[:5]] + [F.col(f"{features}.{f}") for f in FEATURES[5:]]
+def flat(features: Column) -> list[Column]:
+    return [features["words"][f] for f in FEATURES[:5]] + [features[f] for f in FEATURES[5:]]
 
 
 def learn_lexicons(labelled: DataFrame, least: int = 5, share: float = 0.9) -> list[frozenset[str]]:
@@ -116,10 +116,13 @@ class ToxicityModel:
     points: list[tuple[float, float]]
 
     def score(self, features: str) -> Column:
-        """The calibrated probability, from a struct column made by ``feature_columns``."""
-        columns = flat(features)
-        odds = trees.total_column(self.start, [trees.tree_column(t, columns) for t in self.forest])
-        return F.transform(F.array(odds), lambda s: trees.line_column(self.points, s))[0]
+        """The calibrated probability, from a struct column made by ``feature_columns``.
+
+        The features are bound once and then named by all trees; otherwise a filter on the
+        score would work them out anew wherever a tree asks for one.
+        """
+        odds = lambda f: trees.total_column(self.start, [trees.tree_column(t, flat(f)) for t in self.forest])
+        return F.transform(F.transform(F.array(features), odds), lambda s: trees.line_column(self.points, s))[0]
 
 
 def fit(labelled: DataFrame) -> ToxicityModel:
@@ -132,7 +135,7 @@ def fit(labelled: DataFrame) -> ToxicityModel:
     first, second, whole = learn_lexicons(labelled)
     half = F.pmod(F.xxhash64("doc_id"), F.lit(2))
     parts = [labelled.where(half == h).select("doc_id", "label", feature_columns(other).alias("f")) for h, other in ((0, second), (1, first))]
-    rows = parts[0].unionByName(parts[1]).select("doc_id", "label", *flat("f")).orderBy("doc_id").collect()
+    rows = parts[0].unionByName(parts[1]).select("doc_id", "label", *flat(F.col("f"))).orderBy("doc_id").collect()
     data = np.array([tuple(r) for r in rows], float).reshape(-1, 2 + len(FEATURES))
     y, x = data[:, 1], data[:, 2:]
     rest = np.arange(len(y)) % 5 == 4
