@@ -7,6 +7,7 @@ gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -72,6 +73,11 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{work_dir(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+def job_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The fixed folder of a job over one source: a later run goes on where an earlier one stopped."""
+    return f"{work_dir(spark)}/{job}/{hashlib.sha1(source.rstrip('/').encode()).hexdigest()[:10]}"
+
+
 def reliable_checkpoint(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` to the shared checkpoint folder (survives lost executors)."""
     checkpoint_dir(df.sparkSession)

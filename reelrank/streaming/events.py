@@ -1,14 +1,9 @@
 """Streaming jobs over ``rating_events``: clients' ratings in arrival (``received_at``) order.
 
 About 1% of events are delivered twice (same ``event_id`` and values, later
-``received_at``).  Two ways of passing each event on once are used:
-
-* :class:`FirstDeliveries`, a ``foreachBatch`` sink, keeps the earliest copy of each
-  event within the batch and drops events already stored by earlier batches; the
-  kept copy is always the first delivery, which matters wherever ``received_at``
-  is read (the deduplicated table, late-event flags).
-* ``dropDuplicatesWithinWatermark`` keeps event ids in the state store until the
-  watermark passes them; used for the hourly counts, whose windows close anyway.
+``received_at``).  :class:`FirstDeliveries`, a ``foreachBatch`` sink, passes each event
+on once: it keeps the earliest copy within the batch and drops events already stored by
+earlier batches, so the kept copy is always the first delivery.
 
 Every job writes per-batch outputs keyed by batch id (see :mod:`reelrank.streaming.sinks`),
 so a restart from the checkpoint neither loses nor repeats anything.
@@ -29,7 +24,7 @@ from reelrank.operators.ratings import join_means, rating_sums
 from reelrank.operators.sessions import sessionize
 from reelrank.plans.best_rated import CLEAN_ROWS_SQL
 from reelrank.schemas import RATING_EVENTS, schema_of
-from reelrank.session import new_run_dir, reliable_checkpoint
+from reelrank.session import job_dir, new_run_dir, reliable_checkpoint
 from reelrank.sources import tables
 from reelrank.sources.tables import table_path
 from reelrank.streaming.sinks import (
@@ -48,7 +43,7 @@ SESSION_SCHEMA = schema_of("user_id BIGINT, session_start TIMESTAMP, session_end
                            "rated BIGINT")
 SUMS_SCHEMA = schema_of("movie_id BIGINT, rating_sum DECIMAL(38,2), rating_count BIGINT")
 RANKED_SCHEMA = schema_of("genre STRING, title STRING, year INT, rating DOUBLE")
-HOURLY_SCHEMA = schema_of("window_start TIMESTAMP, events BIGINT")
+HOURLY_SCHEMA = schema_of("window_start TIMESTAMP, events BIGINT, closed BOOLEAN")
 MEANS_SCHEMA = schema_of("movie_id BIGINT, rating_count BIGINT, rating DOUBLE")
 
 Handler = Callable[[DataFrame, int], None]
@@ -157,11 +152,10 @@ def stream_dedupe_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored_events(spark, ingest_first_deliveries(spark, tables_dir, run_dir))
 
 
-def stream_ingest_with_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Continuous ingest into a table; started twice on one checkpoint to show a restart adds nothing."""
-    run_dir = new_run_dir(spark, "stream_ingest_with_restart")
-    ingest_first_deliveries(spark, tables_dir, run_dir)
-    return stored_events(spark, ingest_first_deliveries(spark, tables_dir, run_dir))
+def stream_ingest_with_restart(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Continuous ingest into one table per source; each start goes on where the last one stopped."""
+    run_dir = job_dir(spark, "stream_ingest_with_restart", tables_dir)
+    return stored_events(spark, ingest_first_deliveries(spark, tables_dir, run_dir, files_per_trigger=files_per_trigger))
 
 
 def late_events(events: DataFrame, limit_seconds: int = 3600) -> DataFrame:
@@ -294,69 +288,61 @@ def stream_top_rated_by_genre(spark: SparkSession, tables_dir: str,
     return ranking.join(last, BATCH_COL, "left_semi").drop(BATCH_COL)
 
 
-def hourly_counts_stream(events: DataFrame, allowed_lateness: str = "6 hours") -> DataFrame:
-    """Distinct events per UTC hour of event time; an hour is emitted once the watermark passes it."""
-    return (events.where(F.col("rated_at").isNotNull())
-            .withWatermark("rated_at", allowed_lateness)
-            .dropDuplicatesWithinWatermark(["event_id"])
-            .groupBy(F.window("rated_at", "1 hour"))
-            .agg(F.count(F.lit(1)).alias("events"))
-            .select(F.col("window.start").alias("window_start"), "events"))
-
+HOUR_MICROS = 3_600_000_000
 
-def open_hours(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Hours still held in the aggregation's state (not yet closed by the watermark).
 
-    Read through Spark's state data source; closed hours have left the state, so
-    these never overlap the emitted ones.
-    """
-    operators = spark.read.format("state-metadata").load(checkpoint)
-    found = operators.where(F.col("operatorName") == "stateStoreSave").select("operatorId").first()
-    if found is None:
-        return spark.createDataFrame([], HOURLY_SCHEMA)
-    state = spark.read.format("statestore").option("operatorId", found["operatorId"]).load(checkpoint)
-    return state.select(F.col("key.window.start").alias("window_start"), F.col("value.count").alias("events"))
+def hour_counts(events: DataFrame, allowed_hours: int = 6) -> DataFrame:
+    """Events per UTC hour of event time, without those received after the hour's allowance."""
+    hour = F.unix_micros("rated_at") - F.pmod(F.unix_micros("rated_at"), F.lit(HOUR_MICROS))
+    in_time = F.unix_micros("received_at") < hour + F.lit((1 + allowed_hours) * HOUR_MICROS)
+    return (events.where(F.col("rated_at").isNotNull() & in_time)
+            .groupBy(F.timestamp_micros(hour).alias("window_start")).agg(F.count(F.lit(1)).alias("events")))
 
 
-def stream_hourly_rating_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_hourly_rating_counts(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Events per hour of event time, each hour closed after a six-hour allowance for late events.
 
-    Closed hours are emitted by the stream; when the stream has caught up, the hours
-    the watermark has not closed yet are read from the query's state and added.
+    Whether an event counts depends on its own two times alone, not on the batch that it
+    comes in.  A batch adds its events to the open hours and closes those whose allowance
+    the latest arrival has passed; closed hours are not read again.  Hours still open when
+    the stream has caught up are part of the result.
     """
-    run_dir = new_run_dir(spark, "stream_hourly_rating_counts")
-    out = f"{run_dir}/hours"
-    checkpoint = f"{run_dir}/checkpoint"
-    ensure_folder(spark, out, HOURLY_SCHEMA)
-    run_until_caught_up(hourly_counts_stream(event_stream(spark, tables_dir)),
-                        lambda df, bid: write_batch_partition(df, out, bid), checkpoint)
-    emitted = read_batches(spark, out, HOURLY_SCHEMA).drop(BATCH_COL)
-    return emitted.unionByName(open_hours(spark, checkpoint))
-
-
-def incremental_rating_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run_dir, allowed_hours = new_run_dir(spark, "stream_hourly_rating_counts"), 6
+    hours = f"{run_dir}/hours"
+    ensure_folder(spark, hours, HOURLY_SCHEMA)
+
+    def add(new: DataFrame, batch_id: int) -> None:
+        earlier = read_batches(spark, hours, HOURLY_SCHEMA, before=batch_id)
+        last = earlier.agg(F.max(BATCH_COL)).first()[0]
+        still_open = earlier.where((F.col(BATCH_COL) == F.lit(last)) & ~F.col("closed")).select("window_start", "events")
+        latest = new.agg(F.max(F.unix_micros("received_at"))).first()[0]
+        ends = F.unix_micros("window_start") + F.lit((1 + allowed_hours) * HOUR_MICROS)
+        summed = still_open.unionByName(hour_counts(new, allowed_hours)).groupBy("window_start").agg(F.sum("events").alias("events"))
+        write_batch_partition(summed.withColumn("closed", F.coalesce(ends <= F.lit(latest), F.lit(False))), hours, batch_id)
+
+    ingest_first_deliveries(spark, tables_dir, run_dir, [add], files_per_trigger)
+    found = read_batches(spark, hours, HOURLY_SCHEMA)
+    last = found.agg(F.max(BATCH_COL)).first()[0]
+    # An event that arrives out of order can open a closed hour again, hence the sum.
+    return (found.where(F.col("closed") | (F.col(BATCH_COL) == F.lit(last)))
+            .groupBy("window_start").agg(F.sum("events").alias("events")))
+
+
+def incremental_rating_means(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Per-movie sums and counts of the stored ratings, kept current as rating events stream in.
 
-    The base state (sums of ``user_ratings``) is stored once; each batch stores the
-    sums of its new first deliveries as a delta keyed by batch id, and the events
-    table records which events were applied, so replays and restarts count nothing
-    twice.  The current state is the base plus all deltas.
+    The state of a source stays in one folder.  The sums of ``user_ratings`` are its first
+    snapshot, counted once; each batch adds the sums of its first deliveries under its batch
+    id, and snapshots fold them.  A later run takes new events only, and a replayed batch
+    replaces what it wrote before.
     """
-    run_dir = new_run_dir(spark, "incremental_rating_means")
-    base_path = f"{run_dir}/base"
-    rating_sums(tables.user_ratings(spark, tables_dir)).write.parquet(base_path)
-    deltas = f"{run_dir}/deltas"
-    ensure_folder(spark, deltas, SUMS_SCHEMA)
-
-    def apply(new: DataFrame, batch_id: int) -> None:
-        write_batch_partition(rating_sums(new), deltas, batch_id)
-
-    ingest_first_deliveries(spark, tables_dir, run_dir, [apply])
-    state = spark.read.parquet(base_path).unionByName(read_batches(spark, deltas, SUMS_SCHEMA).drop(BATCH_COL))
-    merged = state.groupBy("movie_id").agg(F.sum("rating_sum").cast("decimal(38,2)").alias("rating_sum"),
-                                           F.sum("rating_count").alias("rating_count"))
-    return merged.select("movie_id", "rating_sum", "rating_count",
-                         half_up_mean("rating_sum", "rating_count").alias("rating"))
+    run_dir = job_dir(spark, "incremental_rating_means", tables_dir)
+    snapshots = f"{run_dir}/deltas_snapshots"
+    ensure_folder(spark, snapshots, SUMS_SCHEMA)
+    if read_batches(spark, snapshots, SUMS_SCHEMA).isEmpty():
+        write_batch_partition(rating_sums(tables.user_ratings(spark, tables_dir)), snapshots, -1)
+    sums = folded_sums(spark, _run_mean_deltas(spark, tables_dir, run_dir, files_per_trigger=files_per_trigger))
+    return sums.select("movie_id", "rating_sum", "rating_count", half_up_mean("rating_sum", "rating_count").alias("rating"))
 
 
 # ---------------------------------------------------------------------------

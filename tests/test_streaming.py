@@ -7,8 +7,9 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from table_checks import assert_same_rows, duck, normalized_rows, tables_dir
-from reelrank.streaming import events as ev
 from reelrank.schemas import RATING_EVENTS
+from reelrank.session import job_dir
+from reelrank.streaming import events as ev
 from reelrank.streaming import requests as rq
 from reelrank.streaming.sinks import stream_files
 
@@ -71,19 +72,45 @@ def test_restart_midway_loses_and_repeats_nothing(spark, scratch_dir):
     assert normalized_rows(got) == normalized_rows(want)
 
 
-def test_hourly_counts_within_allowance(spark):
-    t = tables_dir("sf0.01")
-    got = {r.window_start: r.events for r in ev.stream_hourly_rating_counts(spark, t).collect()}
-    exact = dict(duck(t).execute("""
-        SELECT date_trunc('hour', rated_at) AS h, count(DISTINCT event_id)
-        FROM rating_events WHERE rated_at IS NOT NULL GROUP BY 1""").fetchall())
-    exact = {k.replace(tzinfo=None): v for k, v in exact.items()}
-    assert got, "some hours must be emitted"
-    for hour, n in got.items():
-        assert 0 < n <= exact[hour]
-    # No late event in the last hours: the hours still open at the end are complete.
-    last = max(exact)
-    assert got[last] == exact[last]
+HOURS_IN_TIME_SQL = "WITH " + ev.FIRST_DELIVERIES_SQL + """
+SELECT date_trunc('hour', rated_at) AS window_start, count(*) AS events FROM first
+WHERE rated_at IS NOT NULL AND received_at < date_trunc('hour', rated_at) + INTERVAL 7 HOUR GROUP BY 1"""
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_hourly_counts_hold_all_events_of_their_allowance(spark, which):
+    assert_same_rows(ev.stream_hourly_rating_counts(spark, tables_dir(which)), HOURS_IN_TIME_SQL, tables_dir(which))
+
+
+def test_hourly_counts_over_many_batches(spark, scratch_dir):
+    split_events(spark, tables_dir("odd"), os.path.join(scratch_dir, "rating_events.parquet"))
+    assert_same_rows(ev.stream_hourly_rating_counts(spark, scratch_dir, files_per_trigger=1), HOURS_IN_TIME_SQL, tables_dir("odd"))
+
+
+def test_late_event_counts_until_its_hour_closes(spark):
+    # Made-up events of 10:05, received within and after the allowance, which ends at 17:00.
+    rows = spark.sql("""SELECT timestamp'2026-10-01 10:05:00' AS rated_at, received_at FROM VALUES
+        (timestamp'2026-10-01 10:05:01'), (timestamp'2026-10-01 16:20:00'), (timestamp'2026-10-01 17:00:00') AS t(received_at)""")
+    assert [r.events for r in ev.hour_counts(rows).collect()] == [2]
+
+
+def test_a_later_run_takes_new_events_only(spark, scratch_dir):
+    source = tables_dir("odd")
+    events = os.path.join(scratch_dir, "rating_events.parquet")
+    spark.read.parquet(os.path.join(source, "user_ratings.parquet")).write.parquet(os.path.join(scratch_dir, "user_ratings.parquet"))
+    stored = spark.read.parquet(os.path.join(source, "rating_events.parquet"))
+    half = stored.selectExpr("percentile_approx(unix_micros(received_at), 0.5)").first()[0]
+    early = F.unix_micros("received_at") <= half
+    batches = []
+    for part in (early, ~early):
+        stored.where(part).coalesce(1).write.mode("append").parquet(events)
+        ev.incremental_rating_means(spark, scratch_dir)
+        ev.stream_ingest_with_restart(spark, scratch_dir)
+        folder = os.path.join(job_dir(spark, "incremental_rating_means", scratch_dir), "checkpoint", "commits")
+        batches.append(sum(name.isdigit() for name in os.listdir(folder.removeprefix("file:"))))
+    assert batches == [1, 2]
+    assert_same_rows(ev.incremental_rating_means(spark, scratch_dir), ev.INCREMENTAL_RATING_MEANS_SQL, source)
+    assert_same_rows(ev.stream_ingest_with_restart(spark, scratch_dir), ev.STREAM_INGEST_WITH_RESTART_SQL, source)
 
 
 def brute_force_sessions(rows, gap=1800):
