@@ -81,9 +81,12 @@ def genre_prior(known: DataFrame) -> DataFrame:
 
 
 def shrunk_lift(score: Column, prior: Column, evidence: Column, shrink: float) -> Column:
-    """``score / prior`` pulled toward 1 with ``shrink`` pseudo-observations; 1 without evidence."""
+    """``score / prior`` pulled toward 1 with ``shrink`` pseudo-observations; 1 without evidence.
+
+    Where there is evidence, a missing score means that none of it supports the genre: it counts as 0.
+    """
     n = F.coalesce(evidence, F.lit(0)).cast("double")
-    lift = F.coalesce(score / prior, F.lit(1.0))
+    lift = F.coalesce(score / prior, F.lit(0.0))
     return (n * lift + F.lit(shrink)) / (n + F.lit(shrink))
 
 
@@ -92,12 +95,16 @@ def suggest_genres(catalog: DataFrame, ratings: DataFrame, targets: DataFrame, k
     """``movie_id, title_year, suggestions`` (best first) for each target film.
 
     ``targets`` holds ``movie_id, title_year``; ``known`` the ``movie_id, genre, weight``
-    of the films to learn from.
+    of the films to learn from.  Every genre is scored for every target, so a film without
+    raters and known words gets the most common genres.
     """
+    # One row per genre reaches Spark's driver.
+    priors = [F.struct(F.lit(r["genre"]).alias("genre"), F.lit(r["prior"]).alias("prior")) for r in genre_prior(known).collect()]
+    scored = targets.select("movie_id", F.inline(F.array(*priors).cast("array<struct<genre:string,prior:double>>")))
     evidence = rater_scores(ratings, known, targets).join(
         title_scores(catalog, known, targets), ["movie_id", "genre"], "full")
     raters = evidence.groupBy("movie_id").agg(F.max("raters").alias("_n_r"), F.max("words").alias("_n_t"))
-    joined = evidence.join(raters, "movie_id").join(genre_prior(known), "genre")
+    joined = scored.join(raters, "movie_id", "left").join(evidence, ["movie_id", "genre"], "left")
     prior = F.col("prior")
     score = (prior * shrunk_lift(F.col("rater_score"), prior, F.col("_n_r"), RATER_SHRINK)
              * shrunk_lift(F.col("title_score"), prior, F.col("_n_t"), TITLE_SHRINK))

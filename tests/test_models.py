@@ -113,7 +113,19 @@ def test_infer_missing_genres_covers_every_untagged_film(spark):
     want = duck(t).execute("SELECT count(DISTINCT movie_id) FROM movie_catalog "
                            "WHERE genres = '(no genres listed)'").fetchall()[0][0]
     assert len(got) == want and len({r.movie_id for r in got}) == want
-    assert all(len(r.suggestions) <= 3 for r in got)
+    assert all(len(r.suggestions) == 3 for r in got)
+
+
+def test_genres_without_support_rank_below_supported_ones(spark):
+    from reelrank.operators.genre_inference import suggest_genres
+    # Made-up films: "Moon" goes with Sci-Fi; the last film has neither raters nor known words.
+    titles = [(k, "Moon" if k < 3 else "Road", "") for k in range(6)] + [(10, "Moon", ""), (11, "Zebra", "")]
+    catalog = spark.createDataFrame(titles, "movie_id bigint, title_year string, genres string")
+    known = spark.createDataFrame([(k, "Sci-Fi" if k < 3 else "Drama", 1.0) for k in range(6)], "movie_id bigint, genre string, weight double")
+    ratings = spark.createDataFrame([], "user_id bigint, movie_id bigint, rating double")
+    found = suggest_genres(catalog, ratings, catalog.where("movie_id >= 10").select("movie_id", "title_year"), known)
+    got = {r.movie_id: [s.genre for s in r.suggestions] for r in found.collect()}
+    assert got == {10: ["Sci-Fi", "Drama"], 11: ["Drama", "Sci-Fi"]}
 
 
 def test_recommendations_match_brute_force(spark):
