@@ -13,9 +13,9 @@ none of the ``BANDS`` buckets with a chance below 1 in 40,000.
 its pairs.  Its most central member, the one with the most company over all bands, is compared
 with the others, and confirmed links are merged into components.  Members still apart from
 their bucket's centre meet the 16 and then the 64 most central ones, as long as that finds new links.
-Buckets of up to 16 documents are thereby compared in full.  In a larger one, a document can
-only be missed if it is linked to none of the tried centres; documents that share rare
-shingles also share small buckets, where they are compared directly.
+Smaller buckets are thereby compared in full.  Members of larger ones that are still apart meet
+by their rarest shingles: two linked sets always share one of the rarest quarter of each, in
+whatever order all documents agree on, so this step loses no link.
 
 Texts are lower-cased A-Z and cut at ASCII white space.  With fewer than five words the whole
 sequence is the one shingle; null, empty and blank texts have none and are linked with nothing.
@@ -40,6 +40,8 @@ ROWS, BANDS = 5, 40
 PLACES = 1 << 20
 #: Central members that a bucket's others are compared with, round by round.
 CENTRES = (1, 16, 64)
+#: Counters of shingles that order them from rare to common, whatever the size of the input.
+SLOTS = 1 << 18
 #: Tasks that share the partners of one document.
 PARTS = 32
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -200,6 +202,63 @@ def may_link() -> Column:
     return most * 100 >= (size + size_a - most) * 75
 
 
+def slots_of(names: np.ndarray) -> np.ndarray:
+    return (names >> np.uint64(20)).astype(np.int64) % SLOTS
+
+
+def slot_counts(sets: DataFrame) -> np.ndarray:
+    """How many shingles of all the sets fall in each slot: a fixed number of counters."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(SLOTS, np.int64)
+        for batch in batches:
+            for names in batch.column(0):
+                np.add.at(total, slots_of(unpacked(names.as_py())), 1)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["slot", "n"])
+
+    total = np.zeros(SLOTS, np.int64)
+    for row in sets.select("names").mapInArrow(run, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toLocalIterator():
+        total[row["slot"]] = row["n"]
+    return total
+
+
+def rarest_shingles(sets: DataFrame, counts: np.ndarray) -> DataFrame:
+    """``name, id, component, n_shingles, after``: the rarest quarter of each set, and how many shingles come after each.
+
+    A shingle that is alone in its slot is in no other set and left out.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(batch.num_rows):
+                names = unpacked(batch.column(3)[k].as_py())
+                often = counts[slots_of(names)]
+                order = np.lexsort((names, often))[: len(names) - -(-75 * len(names) // 100) + 1]
+                at = np.flatnonzero(often[order] > 1)
+                same = [pa.array([batch.column(c)[k].as_py()] * len(at), pa.int64()) for c in range(3)]
+                yield pa.RecordBatch.from_arrays([pa.array(names[order[at]].view(np.int64)), *same, pa.array(len(names) - 1 - at)], ["name", "id", "component", "n_shingles", "after"])
+
+    return sets.select("id", "component", "n_shingles", "names").mapInArrow(run, "name long, id long, component long, n_shingles long, after long")
+
+
+def pairs_by_rare_shingles(own: DataFrame, sets: DataFrame, tried: int) -> DataFrame | None:
+    """Pairs ``a, b`` that may link, among members still apart in buckets of more than ``tried``."""
+    apart = own.groupBy("key").agg(F.count("*").alias("company"), F.min("component").alias("low"), F.max("component").alias("high"))
+    crowded = apart.where((F.col("company") > tried) & (F.col("low") < F.col("high"))).select("key")
+    rest = own.join(crowded, "key").select("id", "component", "n_shingles").distinct()
+    rest = stored(rest.join(sets, "id"), "crowded-sets")
+    if rest.isEmpty():
+        return None
+    rare = stored(rarest_shingles(rest, slot_counts(rest)), "rare-shingles")
+    other = rare.select("name", *[F.col(c).alias(f"{c}_a") for c in ("id", "component", "n_shingles", "after")])
+    # At the first shingle that two sets share, what comes after it bounds all that they share.
+    most = F.least("after", "after_a") + 1
+    enough = most * 100 >= (F.col("n_shingles") + F.col("n_shingles_a") - most) * 75
+    met = rare.join(other, "name").where((F.col("id_a") < F.col("id")) & (F.col("component") != F.col("component_a")) & enough)
+    return met.select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct()
+
+
 def linked_components(members: DataFrame, docs: DataFrame) -> DataFrame | None:
     """``id, component`` of all linked documents; none if there is no link.
 
@@ -225,16 +284,23 @@ def linked_components(members: DataFrame, docs: DataFrame) -> DataFrame | None:
         pairs = met.select(F.col("id_a").alias("a"), F.col("id").alias("b")).distinct()
         seen = stored(compared(pairs, sets), "compared-pairs")
         found = seen.where("linked").select("a", "b")
+        first, tried = not tried, centres
         if found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
         labels = components(links)
-        if not tried:
+        if first:
             hubs = central.select("key", F.col("id_a").alias("a"))
             counts = seen.select("a", F.col("b").alias("id"), F.col("shared").alias("with_hub"))
             known = F.when(F.col("a") == F.col("id"), F.col("n_shingles")).otherwise(F.col("with_hub"))
             shared = stored(shared.join(hubs, "key").join(counts, ["a", "id"], "left").withColumn("with_hub", known).drop("a"), "buckets-with-hubs")
-        own, tried = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id")), centres
+        own = shared.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    pairs = pairs_by_rare_shingles(own, sets, tried)
+    if pairs is not None:
+        found = stored(compared(pairs, sets), "compared-rest").where("linked").select("a", "b")
+        if not found.isEmpty():
+            links = found if links is None else links.unionByName(found)
+            labels = components(links)
     return None if links is None else labels
 
 
