@@ -87,18 +87,20 @@ def incremental_file_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load delivered rating files into the landing table exactly once each.
 
     A ledger table records loaded files; a rerun (or a restart after a stop) skips
-    them, and each file's rows land all together in its own table partition.
+    them before anything is parsed.  Each file's good rows land all together in a table
+    partition of their own, and so do its bad lines in ``bad_rating_lines``.
     """
-    lines = tables.landed_lines(spark, tables_dir)
     database = store.ensure_database(spark, store_for(tables_dir))
     store.ensure_table(spark, database, "landed_rating_lines", store.LANDED_RATING_LINES_DDL,
                        partitioned_by="file_name")
     store.ensure_table(spark, database, "loaded_rating_files", store.LOADED_FILES_DDL)
-    store.ensure_table(spark, database, "quarantine", store.QUARANTINE_DDL)
-    store.overwrite_table(parse.quarantine_lines(lines), database, "quarantine")
-    rating_files = lines.where(F.col("file_name").startswith(parse.RATINGS_PREFIX)).select("file_name")
+    store.ensure_table(spark, database, "bad_rating_lines", store.BAD_RATING_LINES_DDL, partitioned_by="file_name")
+    loaded = spark.table(store.qualified(database, "loaded_rating_files")).select("file_name")
+    lines = (tables.landed_lines(spark, tables_dir).where(F.col("file_name").startswith(parse.RATINGS_PREFIX))
+             .join(loaded, "file_name", "left_anti"))
+    store.replace_partitions(parse.quarantine_lines(lines), database, "bad_rating_lines")
     return store.load_files_once(spark, database, "landed_rating_lines", "loaded_rating_files",
-                                 parse.parse_rating_lines(lines), rating_files).select(
+                                 parse.parse_rating_lines(lines), lines.select("file_name")).select(
         "file_name", "line_no", "user_id", "movie_id", "rating", "rated_at")
 
 

@@ -117,7 +117,7 @@ def answer_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     rows = reliable_checkpoint(_rated(spark, tables_dir))
     requests = tables.search_requests(spark, tables_dir)
-    ranked = rank_requests(request_matches(rows, requests), BEST_RATED_ORDER, requests)
+    ranked = rank_requests(request_matches(rows, requests, BEST_RATED_ORDER), BEST_RATED_ORDER, requests)
     return ranked.select("request_id", "genre", "title", "year", "rating", "rank")
 
 
@@ -125,7 +125,7 @@ def newest_for_search_requests(spark: SparkSession, tables_dir: str) -> DataFram
     """Newest movies per genre for every submitted search, rated or not."""
     rows = reliable_checkpoint(clean_movies(tables.movie_catalog(spark, tables_dir)))
     requests = tables.search_requests(spark, tables_dir)
-    ranked = rank_requests(request_matches(rows, requests), NEWEST_ORDER, requests)
+    ranked = rank_requests(request_matches(rows, requests, NEWEST_ORDER), NEWEST_ORDER, requests)
     return ranked.select("request_id", "genre", "rank", "title", "year")
 
 

@@ -28,6 +28,7 @@ LANDED_RATING_LINES_DDL = ("line_no BIGINT, user_id BIGINT, movie_id BIGINT, rat
                            "rated_at STRING, file_name STRING")
 LOADED_FILES_DDL = "file_name STRING, rows BIGINT"
 QUARANTINE_DDL = "file_name STRING, line_no BIGINT, line STRING"
+BAD_RATING_LINES_DDL = "line_no BIGINT, line STRING, file_name STRING"
 
 
 def store_for(tables_dir: str, prefix: str = DEFAULT_DATABASE) -> str:
@@ -139,17 +140,21 @@ def load_files_once(spark: SparkSession, database: str, table: str, ledger: str,
     loaded = spark.table(qualified(database, ledger)).select(file_col)
     pending_files = files.select(file_col).distinct().join(loaded, file_col, "left_anti")
     pending = reliable_checkpoint(records.join(pending_files, file_col, "left_semi"))
-    name = qualified(database, table)
-    columns = spark.table(name).columns
+    replace_partitions(pending, database, table)
+    counts = pending.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows"))
+    done = reliable_checkpoint(pending_files.join(counts, file_col, "left").select(
+        file_col, F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
+    done.write.insertInto(qualified(database, ledger))
+    return spark.table(qualified(database, table))
+
+
+def replace_partitions(df: DataFrame, database: str, table: str) -> None:
+    """Replace the table partitions that ``df`` has rows for, and leave the others."""
+    spark, name = df.sparkSession, qualified(database, table)
     previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     try:
-        pending.select(*columns).write.insertInto(name, overwrite=True)
+        df.select(*spark.table(name).columns).write.insertInto(name, overwrite=True)
     finally:
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    counts = pending.groupBy(file_col).agg(F.count(F.lit(1)).alias("rows"))
-    done = reliable_checkpoint(pending_files.join(counts, file_col, "left").select(
-        file_col, F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
-    done.write.insertInto(qualified(database, ledger))
     spark.sql(f"REFRESH TABLE {name}")
-    return spark.table(name)

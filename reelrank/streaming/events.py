@@ -21,7 +21,7 @@ from reelrank.functions.numbers import half_up_mean
 from reelrank.operators.cleaning import clean_movies
 from reelrank.operators.ranking import BEST_RATED_ORDER, top_n_per_group
 from reelrank.operators.ratings import join_means, rating_sums
-from reelrank.operators.sessions import sessionize
+from reelrank.operators.sessions import event_sessions, merge_sessions
 from reelrank.plans.best_rated import CLEAN_ROWS_SQL
 from reelrank.schemas import RATING_EVENTS, schema_of
 from reelrank.session import job_dir, new_run_dir, reliable_checkpoint
@@ -59,16 +59,18 @@ def earliest_copies(batch: DataFrame) -> DataFrame:
     return batch.groupBy("event_id").agg(first.alias("_e")).select("_e.*")
 
 
-# Events are stored in blocks of this many consecutive event ids, so that a batch
-# looks up earlier deliveries only in the blocks its own ids fall in.
+# Events are stored in blocks of 2^20 consecutive event ids, so that a batch looks up
+# earlier deliveries only in the blocks its own ids fall in.  The blocks are numbered in
+# a circle, so sparse or hashed ids make no more than this many.
 ID_BLOCK_BITS = 20
+ID_BLOCKS = 1024
 BLOCK_COL = "id_block"
 STORED_EVENTS = StructType(list(RATING_EVENTS.fields) + [StructField(BLOCK_COL, LongType(), True)])
 
 
 def id_block(event_id: str = "event_id") -> Column:
-    """Block of 2^20 consecutive ids, in exact 64-bit integer arithmetic."""
-    return F.shiftright(F.col(event_id), ID_BLOCK_BITS)
+    """One of ``ID_BLOCKS`` blocks, in exact 64-bit integer arithmetic."""
+    return F.pmod(F.shiftright(F.col(event_id), ID_BLOCK_BITS), F.lit(ID_BLOCKS).cast("long"))
 
 
 class FirstDeliveries:
@@ -179,26 +181,28 @@ def stream_late_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, late_path, LATE_SCHEMA).drop(BATCH_COL)
 
 
-def stream_user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stream_user_sessions(spark: SparkSession, tables_dir: str, files_per_trigger: int | None = None) -> DataFrame:
     """Sessions per user, refreshed for the users each batch touches; late events count.
 
-    Each batch recomputes the sessions of the users it touched from all their
-    stored events, so a late event can split or merge sessions correctly.
+    Each batch merges its events into the stored sessions of the users it touched, so a
+    late event can extend a session or join two.  Earlier events are not read again.
     """
     run_dir = new_run_dir(spark, "stream_user_sessions")
     sessions_path = f"{run_dir}/sessions"
     ensure_folder(spark, sessions_path, SESSION_SCHEMA)
-    events_path = f"{run_dir}/events"
 
     def refresh(new: DataFrame, batch_id: int) -> None:
-        touched = new.where(F.col("rated_at").isNotNull()).select("user_id").distinct()
-        history = (read_batches(spark, events_path, STORED_EVENTS)
-                   .where((F.col(BATCH_COL) <= batch_id) & F.col("rated_at").isNotNull())
-                   .select(*EVENT_COLUMNS).join(touched, "user_id", "left_semi"))
-        write_batch_partition(sessionize(history), sessions_path, batch_id)
-
-    ingest_first_deliveries(spark, tables_dir, run_dir, [refresh])
-    sessions = read_batches(spark, sessions_path, SESSION_SCHEMA)
+        dated = new.where(F.col("rated_at").isNotNull())
+        earlier = read_batches(spark, sessions_path, SESSION_SCHEMA, before=batch_id)
+        known = latest_sessions(earlier.join(dated.select("user_id").distinct(), "user_id", "left_semi"))
+        write_batch_partition(merge_sessions(event_sessions(dated).unionByName(known)), sessions_path, batch_id)
+
+    ingest_first_deliveries(spark, tables_dir, run_dir, [refresh], files_per_trigger)
+    return latest_sessions(read_batches(spark, sessions_path, SESSION_SCHEMA))
+
+
+def latest_sessions(sessions: DataFrame) -> DataFrame:
+    """The sessions of each user as the last batch that touched the user left them."""
     latest = sessions.groupBy("user_id").agg(F.max(BATCH_COL).alias(BATCH_COL))
     return sessions.join(latest, ["user_id", BATCH_COL], "left_semi").drop(BATCH_COL)
 

@@ -25,6 +25,18 @@ def test_incremental_load_is_idempotent(spark):
     assert first == again and len(first) > 0
 
 
+def test_later_delivery_adds_to_the_first(spark, scratch_dir):
+    # Made-up deliveries, each with one good and one bad line.
+    path = f"{scratch_dir}/landed_lines.parquet"
+    for name in "ab":
+        rows = [(f"inbox/ratings/{name}.csv", 1, "1,7,4.5,100"), (f"inbox/ratings/{name}.csv", 2, "1,7,oops,100")]
+        spark.createDataFrame(rows, "file_name string, line_no bigint, line string").write.mode("append").parquet(path)
+        loaded = d.incremental_file_load(spark, scratch_dir)
+    assert sorted(r.file_name for r in loaded.collect()) == ["inbox/ratings/a.csv", "inbox/ratings/b.csv"]
+    bad = spark.table(d.store.qualified(d.store_for(scratch_dir), "bad_rating_lines"))
+    assert sorted((r.file_name, r.line_no) for r in bad.collect()) == [("inbox/ratings/a.csv", 2), ("inbox/ratings/b.csv", 2)]
+
+
 def test_line_parser_cases(spark):
     # Made-up delivered lines covering quoting, byte-order marks and bad records.
     rows = [

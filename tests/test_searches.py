@@ -21,6 +21,15 @@ def test_matches_result_sql(spark, job, sql, which):
     assert_same_rows(job(spark, t), sql, t)
 
 
+def test_request_without_filters_meets_few_rows(spark):
+    from reelrank.operators.ranking import NEWEST_ORDER
+    from reelrank.operators.requests import request_matches
+    rows = spark.range(5000).selectExpr("id AS movie_id", "concat('t', id) AS title", "CAST(2000 + id % 2 AS INT) AS year", "'Drama' AS genre")
+    request = spark.createDataFrame([(1, None, None, None, None, 10)],
+                                    "request_id long, pattern string, genres string, year_from int, year_to int, n int")
+    assert request_matches(rows, request, NEWEST_ORDER).count() == 20
+
+
 # Made-up user text with quotes, backslashes and SQL fragments: it must stay data.
 HOSTILE = ["' OR 1=1 --", "\\'s\\s[A-Z]", "a\"b", "Love'; DROP TABLE x; --"]
 

@@ -133,7 +133,7 @@ def brute_force_sessions(rows, gap=1800):
 
 
 def test_sessions_split_over_many_partitions(spark):
-    from reelrank.operators.sessions import sessionize
+    from reelrank.operators.sessions import event_sessions, merge_sessions
     # Made-up events: one heavy user spread over many range partitions, gaps around 30 minutes.
     rows, t = [], 0
     for i in range(400):
@@ -142,8 +142,25 @@ def test_sessions_split_over_many_partitions(spark):
     rows += [(1000 + i, 2, 60 * i, 3.0) for i in range(5)]
     df = spark.createDataFrame(rows, "event_id bigint, user_id bigint, secs long, rating double").selectExpr(
         "event_id", "user_id", "timestamp_seconds(secs) AS rated_at", "rating")
-    got = sorted(tuple(r) for r in sessionize(df, partitions=16).collect())
+    got = sorted(tuple(r) for r in merge_sessions(event_sessions(df), partitions=16).collect())
     assert got == brute_force_sessions(rows)
+    # Every third event comes late and joins sessions that are already there.
+    late = F.col("event_id") % 3 == 0
+    early = merge_sessions(event_sessions(df.where(~late)), partitions=16)
+    assert early.count() > len(got)
+    both = merge_sessions(early.unionByName(event_sessions(df.where(late))), partitions=16)
+    assert sorted(tuple(r) for r in both.collect()) == got
+
+
+def test_sessions_over_many_batches(spark, scratch_dir):
+    source = tables_dir("sf0.01")
+    split_events(spark, source, os.path.join(scratch_dir, "rating_events.parquet"))
+    assert_same_rows(ev.stream_user_sessions(spark, scratch_dir, files_per_trigger=1), ev.STREAM_USER_SESSIONS_SQL, source)
+
+
+def test_sparse_ids_make_a_bounded_number_of_blocks(spark):
+    ids = spark.range(-20_000, 20_000).selectExpr("xxhash64(id) AS event_id")
+    assert ids.select(ev.id_block()).distinct().count() <= ev.ID_BLOCKS
 
 
 def test_means_over_many_batches_with_compaction(spark, scratch_dir, monkeypatch):
