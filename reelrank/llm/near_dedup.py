@@ -12,8 +12,7 @@ none of the ``BANDS`` buckets with a chance below 1 in 40,000.
 **Links.**  Equal word sequences are settled first and go on as one.  A bucket never emits all
 its pairs.  Its most central member, the one with the most company over all bands, is compared
 with the others, and confirmed links are merged into components.  Members still apart from
-their bucket's centre meet the 16 and then the 64 most central ones, as long as that finds new links.
-Smaller buckets are thereby compared in full.  Members of larger ones that are still apart meet
+their bucket's centre meet the 16 most central ones.  Smaller buckets are thereby compared in full.  Members of larger ones that are still apart meet
 by their rarest shingles: two linked sets always share one of the rarest quarter of each, in
 whatever order all documents agree on, so this step loses no link.
 
@@ -39,7 +38,7 @@ SHINGLE = 5
 ROWS, BANDS = 5, 40
 PLACES = 1 << 20
 #: Central members that a bucket's others are compared with, round by round.
-CENTRES = (1, 16, 64)
+CENTRES = (1, 16)
 #: Counters of shingles that order them from rare to common, whatever the size of the input.
 SLOTS = 1 << 18
 #: Tasks that share the partners of one document.
