@@ -1,10 +1,13 @@
 """Conversations from messages that quote each other.
 
-A reply quotes earlier text behind ``>`` marks, one more for each level.  Its outermost quote,
-with one mark taken off, is the message that it answers, including what that one quoted.  So
-each quote is normalised, hashed and joined to the messages with the same hash: first to a
-message with the same full text, else to one with the same own text.  Of several equal
-originals the earliest is taken, so a much repeated greeting costs one row a message.
+A reply quotes earlier text behind ``>`` marks, one more for each level.  Every paragraph of a
+message, and every line of a longer paragraph, is hashed as a passage, on each level.  A quoted
+passage is linked to the first message with that passage in its own text.  The parent
+is the message that covers most of the outermost quote; if nothing in there is known, the next
+inner level decides.
+
+Equal texts are told apart by what they answer, as a passage is also hashed together with the
+quote one level deeper above it, then by being the whole text of a message.
 
 The result has a row per message: its conversation (the id of the first message), its
 ``position`` in reply order (by depth, then id), the own text without quotes, and that text as a
@@ -15,49 +18,93 @@ are left out, as nothing can refer to them.  Extra columns are ignored.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import hashlib
+import re
+import struct
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.common import stored, text_of
 from reelrank.operators.ranking import rank_within_groups
 
 MARK = r"^\s*>\s?"
+MARKS = re.compile(r"(?:\s*>)*")
+#: What a hash stands for: a passage, a passage with the quote that it answers, all text of a message
+#: (of one that only quotes, the quote).
+PASSAGE, ANSWER, WHOLE = range(3)
+PASSAGES = "array<struct<level: int, kind: int, high: long, low: long, size: long>>"
+
+
+def paragraphs(text: str) -> list[tuple[int, list[str]]]:
+    """The level (0: own text) and the lines of each paragraph, without case and spare white space."""
+    found, going_on = [], False
+    for line in re.split(r"\r?\n", text):
+        marks = MARKS.match(line).group()
+        level, words = marks.count(">"), " ".join(line[len(marks):].lower().split())
+        if words and going_on and found[-1][0] == level:
+            found[-1][1].append(words)
+        elif words:
+            found.append((level, [words]))
+        going_on = bool(words)
+    return found
+
+
+def passages(text: str) -> list[tuple[int, int, int, int, int]]:
+    """``level, kind, high, low, size`` of each different passage; ``high`` and ``low`` are its hash."""
+    found, above = {}, {}
+
+    def add(level: int, kind: int, words: str, size: int) -> None:
+        key = level, kind, *struct.unpack("<qq", hashlib.blake2b(f"{kind} {words}".encode(errors="replace"), digest_size=16).digest())
+        found[key] = found.get(key, 0) + size
+
+    parts = paragraphs(text)
+    for level, lines in parts:
+        words = " ".join(lines)
+        for passage in (words, *lines):  # a single line counts twice, as longer paragraphs do
+            add(level, PASSAGE, passage, len(passage))
+        if level + 1 in above:
+            add(level, ANSWER, f"{above[level + 1]}\n{words}", len(words))
+        above[level] = words
+    for level in (0, 1):
+        of = lambda deep: " ".join(line for at, lines in parts if at == deep for line in lines)
+        whole = of(level) or of(level + 1) and ">" + of(level + 1)
+        if whole:
+            add(level, WHOLE, whole, len(whole))
+    return [(*key, size) for key, size in found.items()]
 
 
-def normal(lines: Column) -> Column:
-    """A hash of the lines that ignores case, white space and empty lines; null if nothing is left."""
-    joined = F.trim(F.regexp_replace(F.lower(F.array_join(lines, " ")), r"\s+", " "))
-    return F.when(joined != "", F.sha2(joined.cast("binary"), 256))
+def parse(messages: DataFrame, id_column: str, role: str, text: str) -> DataFrame:
+    """``message_id, role, text, passages``: each message with its own text and its hashed passages."""
+    own = F.array_join(F.filter(F.split("text", r"\r?\n"), lambda line: ~line.rlike(MARK)), "\n")
+    return messages.where(F.col(id_column).isNotNull()).select(
+        F.col(id_column).cast("long").alias("message_id"), F.struct(text_of(text).alias("text"), F.coalesce(F.col(role).cast("string"), F.lit("user")).alias("role")).alias("m"),
+    ).groupBy("message_id").agg(F.min("m").alias("m")).select("message_id", "m.*").select(
+        "message_id", "role", F.trim(own).alias("text"), F.udf(passages, PASSAGES, useArrow=False)("text").alias("passages"))
 
 
-def parse(messages: DataFrame, id_column: str, role: str, text: str) -> DataFrame:
-    """Each message with its own text, and hashes of itself and of what it quotes."""
-    quoted = lambda line: line.rlike(MARK)
-    unmarked = lambda lines: F.transform(lines, lambda x: F.regexp_replace(x, MARK, ""))
-    lines = F.split(text_of(text), r"\r?\n")
-    split = messages.where(F.col(id_column).isNotNull()).select(
-        F.col(id_column).cast("long").alias("message_id"), F.coalesce(F.col(role).cast("string"), F.lit("user")).alias("role"), lines.alias("lines"),
-    ).select(
-        "message_id", "role", "lines", F.filter("lines", lambda x: ~quoted(x)).alias("own"), unmarked(F.filter("lines", quoted)).alias("block"),
-    )
-    return split.select(
-        "message_id", "role", F.trim(F.array_join("own", "\n")).alias("text"), normal(F.col("lines")).alias("full_hash"), normal(F.col("own")).alias("own_hash"),
-        normal(F.col("block")).alias("block_hash"), normal(F.filter("block", lambda x: ~quoted(x))).alias("quote_hash"),
-    ).groupBy("message_id").agg(F.min_by(F.struct("role", "text", "full_hash", "own_hash", "block_hash", "quote_hash"), F.struct("full_hash", "role")).alias("m")).select("message_id", "m.*")
+def links(parsed: DataFrame) -> DataFrame:
+    """``message_id, level, parent_id``: for each quoted passage the first message that has it, if earlier."""
+    rows = parsed.select("message_id", F.explode("passages").alias("p")).select("message_id", "p.level", "p.high", "p.low")
+    originals = rows.where("level = 0").groupBy("high", "low").agg(F.min("message_id").alias("parent_id"))
+    return rows.where("level > 0").join(originals, ["high", "low"]).where("parent_id < message_id").select("message_id", "level", "parent_id")
 
 
 def answered(parsed: DataFrame) -> DataFrame:
-    """``message_id, parent_id``: the earlier message that each one quotes, if known."""
-    first = lambda kind: parsed.where(F.col(kind).isNotNull()).groupBy(kind).agg(F.min("message_id").alias(f"by_{kind}"))
-    originals = stored(
-        first("full_hash").select(F.lit(0).alias("kind"), F.col("full_hash").alias("hash"), F.col("by_full_hash").alias("parent_id"))
-        .unionByName(first("own_hash").select(F.lit(1).alias("kind"), F.col("own_hash").alias("hash"), F.col("by_own_hash").alias("parent_id"))),
-        "quotable-texts",
-    )
-    quotes = parsed.select("message_id", F.explode(F.array(
-        F.struct(F.lit(0).alias("kind"), F.col("block_hash").alias("hash")), F.struct(F.lit(1).alias("kind"), F.col("quote_hash").alias("hash")),
-    )).alias("q")).select("message_id", "q.*").where("hash is not null")
-    found = quotes.join(originals, ["kind", "hash"]).where("parent_id < message_id").groupBy("message_id").agg(F.min_by("parent_id", "kind").alias("parent_id"))
+    """``message_id, parent_id``: the earlier message that each one answers, if known."""
+    seen = links(parsed).groupBy("message_id").agg(F.collect_set(F.struct("level", "parent_id")).alias("seen"))
+    outermost = seen.select("message_id", F.array_min("seen")["level"].alias("level"), "seen").select(
+        "message_id", "level", F.transform(F.filter("seen", lambda x: x["level"] == F.col("level")), lambda x: x["parent_id"]).alias("parents"))
+    quoted = stored(outermost, "quoted-messages")
+    found = quoted.where(F.size("parents") == 1).select("message_id", F.col("parents")[0].alias("parent_id"))
+    several = quoted.where(F.size("parents") > 1)
+    if not several.isEmpty():
+        each = parsed.select("message_id", F.explode("passages").alias("p")).select("message_id", "p.*")
+        originals = each.where("level = 0").select(F.col("message_id").alias("parent_id"), "high", "low")
+        shared = several.select("message_id", "level", F.explode("parents").alias("parent_id")).join(each, ["message_id", "level"]).join(originals, ["parent_id", "high", "low"])
+        covered = [F.sum(F.when(F.col("kind") == kind, F.col("size")).otherwise(0)).alias(f"of_{kind}") for kind in (PASSAGE, ANSWER, WHOLE)]
+        best = F.max(F.struct("of_0", "of_1", "of_2", "parent_id"))["parent_id"]
+        found = found.unionByName(shared.groupBy("message_id", "parent_id").agg(*covered).groupBy("message_id").agg(best.alias("parent_id")))
     return parsed.select("message_id").join(found, "message_id", "left")
 
 
