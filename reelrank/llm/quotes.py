@@ -2,12 +2,12 @@
 
 A reply quotes earlier text behind ``>`` marks, one more for each level.  Every paragraph of a
 message, and every line of a longer paragraph, is hashed as a passage, on each level.  A quoted
-passage is linked to the first message with that passage in its own text.  The parent
+passage is linked to the latest earlier message with that passage in its own text.  The parent
 is the message that covers most of the outermost quote; if nothing in there is known, the next
 inner level decides.
 
 Equal texts are told apart by what they answer, as a passage is also hashed together with the
-quote one level deeper above it, then by being the whole text of a message.
+quote one level deeper above it, then by being the whole text of a message; else the latest counts.
 
 The result has a row per message: its conversation (the id of the first message), its
 ``position`` in reply order (by depth, then id), the own text without quotes, and that text as a
@@ -21,8 +21,12 @@ from __future__ import annotations
 import hashlib
 import re
 import struct
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.llm.common import stored, text_of
@@ -34,6 +38,9 @@ MARKS = re.compile(r"(?:\s*>)*")
 #: (of one that only quotes, the quote).
 PASSAGE, ANSWER, WHOLE = range(3)
 PASSAGES = "array<struct<level: int, kind: int, high: long, low: long, size: long>>"
+LINKS = "part int, message_id long, level int, high long, low long, parent_id long, state int"
+#: States of a link: found, to be looked up in earlier partitions, and the last original of a partition.
+FOUND, OPEN, LAST = range(3)
 
 
 def paragraphs(text: str) -> list[tuple[int, list[str]]]:
@@ -83,11 +90,45 @@ def parse(messages: DataFrame, id_column: str, role: str, text: str) -> DataFram
         "message_id", "role", F.trim(own).alias("text"), F.udf(passages, PASSAGES, useArrow=False)("text").alias("passages"))
 
 
+def latest_originals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Link sorted quotes to the last original with the same hash above them in the partition."""
+    part, key, original, first = TaskContext.get().partitionId(), None, None, None
+    for rows in batches:
+        if rows.empty:
+            continue
+        high, low, ids, own = rows["high"].to_numpy(), rows["low"].to_numpy(), rows["message_id"].to_numpy(), rows["level"].to_numpy() == 0
+        at = np.arange(len(rows))
+        first = first or (high[0], low[0])
+        if key != (high[0], low[0]):
+            original = None
+        new = np.append(False, (high[1:] != high[:-1]) | (low[1:] != low[:-1]))
+        start = np.maximum.accumulate(np.where(new, at, 0))
+        last = np.maximum.accumulate(np.where(own, at, -1))
+        here, carried = last >= start, (start == 0) & (original is not None)
+        parent = np.where(here, ids[last], original or 0)
+        state = np.where(here | carried, FOUND, OPEN)
+        wanted = ~own & ((state == FOUND) | ((high == first[0]) & (low == first[1])))
+        yield rows[["message_id", "level", "high", "low"]].assign(part=part, parent_id=parent, state=state)[wanted]
+        key, original = (high[-1], low[-1]), parent[-1] if state[-1] == FOUND else None
+    if original is not None:
+        yield pd.DataFrame({"part": [part], "message_id": [0], "level": [0], "high": [key[0]], "low": [key[1]], "parent_id": [original], "state": [LAST]})
+
+
 def links(parsed: DataFrame) -> DataFrame:
-    """``message_id, level, parent_id``: for each quoted passage the first message that has it, if earlier."""
+    """``message_id, level, parent_id``: for each quoted passage the latest earlier message that has it.
+
+    Quotes and originals are sorted together by hash and id over all tasks, so a text that very
+    many messages share is split as well.  Where it goes on in the next partition, the last
+    original of the partitions before is handed on.
+    """
+    keys = ["high", "low", "message_id", F.desc("level")]
     rows = parsed.select("message_id", F.explode("passages").alias("p")).select("message_id", "p.level", "p.high", "p.low")
-    originals = rows.where("level = 0").groupBy("high", "low").agg(F.min("message_id").alias("parent_id"))
-    return rows.where("level > 0").join(originals, ["high", "low"]).where("parent_id < message_id").select("message_id", "level", "parent_id")
+    found = stored(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInPandas(latest_originals, LINKS), "quoted-passages")
+    edges = found.where(F.col("state") != FOUND).select("part", "high", "low", F.when(F.col("state") == LAST, F.col("parent_id")).alias("last")).groupBy("part", "high", "low").agg(F.max("last").alias("last"))
+    before = Window.partitionBy("high", "low").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    handed_on = edges.select("part", "high", "low", F.max("last").over(before).alias("earlier")).where("earlier is not null")
+    still_open = found.where(F.col("state") == OPEN).join(F.broadcast(handed_on), ["part", "high", "low"]).select("message_id", "level", F.col("earlier").alias("parent_id"))
+    return found.where(F.col("state") == FOUND).select("message_id", "level", "parent_id").unionByName(still_open)
 
 
 def answered(parsed: DataFrame) -> DataFrame:
