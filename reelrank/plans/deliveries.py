@@ -68,15 +68,18 @@ def latest_updates(parsed_movies: DataFrame) -> DataFrame:
 def merge_new_movies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Upsert delivered catalog lines into the stored catalog, keyed by movie id.
 
-    The stored catalog starts as ``movie_catalog`` (one row per id) and keeps what earlier
-    deliveries added; new ids are added and resent ids replaced whole, so applying the same
-    files again changes nothing.  Lines that fail to parse are quarantined.
+    The stored catalog first gains the movies of ``movie_catalog`` that it lacks (one row per
+    id) and keeps what earlier deliveries added; new ids are added and resent ids replaced
+    whole, so applying the same files again changes nothing.  Lines that fail to parse are
+    quarantined.
     """
     lines = tables.landed_lines(spark, tables_dir)
     database = store.ensure_database(spark, store_for(tables_dir))
     catalog = store.ensure_table(spark, database, "catalog", store.CATALOG_DDL)
-    if spark.table(catalog).isEmpty():
-        store.overwrite_table(tables.movie_catalog(spark, tables_dir).dropDuplicates(["movie_id"]), database, "catalog")
+    known = spark.table(catalog).select(F.col("movie_id").alias("_known"))
+    missing = (tables.movie_catalog(spark, tables_dir).dropDuplicates(["movie_id"])
+               .join(known, F.col("movie_id").eqNullSafe(F.col("_known")), "left_anti"))
+    reliable_checkpoint(missing.select(*spark.table(catalog).columns)).write.insertInto(catalog)
     store.ensure_table(spark, database, "quarantine", store.QUARANTINE_DDL)
     store.overwrite_table(parse.quarantine_lines(lines), database, "quarantine")
     updates = reliable_checkpoint(latest_updates(parse.parse_movie_lines(lines)))

@@ -37,6 +37,17 @@ def test_later_delivery_adds_to_the_first(spark, scratch_dir):
     assert sorted((r.file_name, r.line_no) for r in bad.collect()) == [("inbox/ratings/a.csv", 2), ("inbox/ratings/b.csv", 2)]
 
 
+def test_merge_takes_movies_that_the_catalog_gained(spark, scratch_dir):
+    # Made-up catalog that grows between two runs, and one delivered movie.
+    line = [("inbox/catalog/a.csv", 1, "3,Delivered (2001),Drama")]
+    spark.createDataFrame(line, "file_name string, line_no bigint, line string").write.parquet(f"{scratch_dir}/landed_lines.parquet")
+    for movie_id in (1, 2):
+        row = [(movie_id, f"Film {movie_id} (2000)", "Drama")]
+        spark.createDataFrame(row, "movie_id bigint, title_year string, genres string").write.mode("append").parquet(f"{scratch_dir}/movie_catalog.parquet")
+        merged = d.merge_new_movies(spark, scratch_dir)
+    assert sorted(r.movie_id for r in merged.collect()) == [1, 2, 3]
+
+
 def test_line_parser_cases(spark):
     # Made-up delivered lines covering quoting, byte-order marks and bad records.
     rows = [
