@@ -150,15 +150,15 @@ def answered(parsed: DataFrame) -> DataFrame:
 
 
 def roots(parents: DataFrame) -> DataFrame:
-    """``message_id, parent_id, root, depth``; each pass doubles how far a message sees upwards."""
+    """``message_id, parent_id, root, depth``; each pass doubles how far the messages that are not at a first one yet see upwards."""
     seen = stored(parents.select(
-        "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("root"), F.col("parent_id").isNotNull().cast("int").alias("depth")), "reply-links")
-    while True:
-        above = seen.select(F.col("message_id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
-        seen = stored(seen.join(above, "root").select("message_id", "parent_id", F.col("higher").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("moved")), "reply-links")
-        if seen.where("moved").isEmpty():
-            return seen.drop("moved")
-        seen = seen.drop("moved")
+        "message_id", "parent_id", F.coalesce("parent_id", "message_id").alias("root"), F.col("parent_id").isNotNull().cast("int").alias("depth"), F.col("parent_id").isNotNull().alias("moved")), "reply-links")
+    done, waiting = seen.where("not moved"), seen.where("moved")
+    while not waiting.isEmpty():
+        above = done.unionByName(waiting).select(F.col("message_id").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("more"))
+        seen = stored(waiting.join(above, "root").select("message_id", "parent_id", F.col("higher").alias("root"), (F.col("depth") + F.col("more")).alias("depth"), (F.col("more") > 0).alias("moved")), "reply-links")
+        done, waiting = done.unionByName(seen.where("not moved")), seen.where("moved")
+    return done.drop("moved")
 
 
 def conversations(messages: DataFrame, id_column: str = "message_id", role: str = "role", text: str = "text") -> DataFrame:
