@@ -1,7 +1,8 @@
 """Secrets in documents, with a random forest that removes false findings.
 
-A finding is a long run of key characters with a digit in it.  Most such runs are harmless:
-checksums, file names, versions.  The forest tells them apart by length, how often the kind of
+A finding is a long run of key characters, or any quoted or unspaced value that is assigned to a
+word like "password", however short.  Most long runs are harmless: checksums, file names,
+versions.  The forest tells them apart by length, how often the kind of
 character changes, coverage by dictionary words, being part of a path, and the words before.
 It is trained from labelled findings.  Finding, features and scoring are Spark expressions.
 
@@ -21,7 +22,6 @@ from pyspark.sql import functions as F
 from reelrank.llm.common import text_of
 
 KEY = "A-Za-z0-9+/_-"
-FINDING = rf"(?<![{KEY}])(?=[A-Za-z+/_-]{{0,64}}[0-9])[{KEY}]{{16,}}={{0,2}}"
 #: Characters looked at before and after a finding.
 AROUND = 48
 #: Words that harmless names are made of.
@@ -30,6 +30,14 @@ DICTIONARY = (
     "config default static assets public local data report document backup archive download upload http www html json"
 ).split()
 SECRET_WORDS = "password|passwd|pwd|secret|token|api.?key|access.?key|auth|credential|bearer|private"
+#: What stands before an assigned value, such as ``DB_PASSWORD=`` or ``"api_key": ``.
+ASSIGNMENT = rf"(?i:{SECRET_WORDS})(?:[_-]\w{{0,12}}|s)?[\"']?\s{{0,3}}(?::=|=>|[=:])\s{{0,3}}"
+#: A value in quotes, else up to white space without closing punctuation.  The short look back comes first, as it rules out most places.
+ASSIGNED = (
+    rf"(?<=[=:>]\s{{0,3}}[\"']?)(?:(?<={ASSIGNMENT}\")[^\"\r\n]+(?=\")|(?<={ASSIGNMENT}')[^'\r\n]+(?=')"
+    rf"|(?<={ASSIGNMENT}[\"']?)[^\s\"']\S*(?<![,;.)\]}}\"']))"
+)
+FINDING = rf"{ASSIGNED}|(?<![{KEY}])[{KEY}]{{16,}}={{0,2}}"
 HARMLESS_WORDS = "commit|checksum|sha|md5|hash|digest|revision|uuid|guid|etag|version|build|image|file|page|see"
 FEATURES = ["length", "digits", "upper", "changes", "distinct", "dictionary", "slashes", "in_path", "assigned", "quoted", "secret_word", "harmless_word"]
 
@@ -38,9 +46,10 @@ def findings(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """A row per finding: ``keep``, its number in the text, the ``value``, and what stands ``before`` and ``after``."""
     found = docs.select(*keep, text_of(text).alias("_text")).select(*keep, "_text", F.regexp_extract_all("_text", F.lit(FINDING), F.lit(0)).alias("_found"))
     gaps = found.where(F.size("_found") > 0).select(*keep, "_found", F.split("_text", FINDING, -1).alias("_gaps"))
+    beside = lambda i: F.coalesce(F.get("_found", i), F.lit(""))
     each = F.transform("_found", lambda value, i: F.struct(
         (i + 1).alias("finding"), value.alias("value"),
-        F.right(F.get("_gaps", i), F.lit(AROUND)).alias("before"), F.left(F.get("_gaps", i + 1), F.lit(AROUND)).alias("after"),
+        F.right(F.concat(beside(i - 1), F.get("_gaps", i)), F.lit(AROUND)).alias("before"), F.left(F.concat(F.get("_gaps", i + 1), beside(i + 1)), F.lit(AROUND)).alias("after"),
     ))
     return gaps.select(*keep, F.explode(each).alias("_each")).select(*keep, "_each.*")
 
