@@ -117,6 +117,19 @@ def test_newest_file(spark, scratch_dir, newline):
     assert single_output(out) == NEWEST_ONE
 
 
+def test_whole_ranking_is_written_by_several_tasks(spark, scratch_dir):
+    movies = write(scratch_dir, "movies.csv", MOVIES, "\n")
+    ratings = write(scratch_dir, "ratings.csv", RATINGS, "\n")
+    out = os.path.join(scratch_dir, "best")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # the made-up files are small
+    try:
+        files.top_rated_csv(spark, movies, ratings, out, Search())
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    parts = [open(p, encoding="utf-8").read() for p in sorted(glob.glob(os.path.join(out, "part-*")))]
+    assert "".join(parts) == BEST and sum(map(bool, parts)) > 1
+
+
 def test_rounding_is_half_up_without_double_rounding(spark):
     from pyspark.sql import Row
 
