@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelrank.llm import exact_dedup, fingerprints, mixing, near_dedup, pieces, quality, token_files, toxicity
+from reelrank.llm import exact_dedup, fingerprints, jaccard_join, mixing, near_dedup, pieces, quality, token_files, toxicity
 from reelrank.llm.common import documents, held_out, labelled_sample
 from reelrank.session import new_run_dir
 
@@ -73,3 +73,8 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near copies, named by the smallest id in it."""
     return near_dedup.near_classes(documents(spark, tables_dir))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with the component that exact similarity links put it in."""
+    return jaccard_join.similar_classes(documents(spark, tables_dir))

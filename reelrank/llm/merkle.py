@@ -5,7 +5,7 @@ A leaf is the SHA-256 of a row's fields.  Per source the leaves ascend by id, an
 subroots, ordered by source, lead to the root of the dataset in the same way.  All digests
 are lowercase hex, and a node hashes the digests below it as text.
 
-The nodes of a tree are cut into superblocks of ``FAN ** LEVELS``, so neither a hot source nor
+The nodes of a tree are cut into superblocks of ``FAN ** levels``, so neither a hot source nor
 the whole dataset ever lies in one task.  On the way up each superblock is reduced to one node.
 On the way down it is cogrouped with the outer nodes that its rows' proofs need, and one pass
 reduces it again, joins the proofs and folds the leaves of the received rows with them.
@@ -28,8 +28,9 @@ from pyspark.sql import functions as F
 from reelrank.llm.common import stored
 from reelrank.operators.ranking import rank_within_groups
 
-FAN, LEVELS = 16, 3
-SUPERBLOCK = FAN ** LEVELS
+FAN = 16
+#: Levels of a superblock: 4,096 nodes are reduced together.
+LEVELS = 3
 
 
 def digest(*parts: str) -> str:
@@ -49,10 +50,10 @@ def fold(leaf: str, proof: Sequence[str]) -> str:
     return leaf
 
 
-def levels_above(nodes: list[str], alone: bool) -> list[list[str]]:
+def levels_above(nodes: list[str], alone: bool, most: int) -> list[list[str]]:
     """The levels of a superblock; one that is its whole tree ends at the first single node."""
     levels = [nodes]
-    while len(levels) <= LEVELS and not (alone and len(levels[-1]) == 1):
+    while len(levels) <= most and not (alone and len(levels[-1]) == 1):
         below = levels[-1]
         levels.append([digest(*below[k: k + FAN]) for k in range(0, len(below), FAN)])
     return levels
@@ -68,29 +69,29 @@ def siblings(levels: list[list[str]], k: int) -> list[str]:
     return found
 
 
-def superblocks(nodes: DataFrame) -> DataFrame:
+def superblocks(nodes: DataFrame, levels: int) -> DataFrame:
     """``tree, place, node``: each superblock of ``nodes`` as one node of the layer above."""
 
     def reduce(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
         below = rows.sort_values("place")["node"].tolist()
-        return pd.DataFrame({"tree": [key[0]], "place": [key[1]], "inner": [levels_above(below, False)[-1][0]], "whole": [levels_above(below, True)[-1][0]]})
+        return pd.DataFrame({"tree": [key[0]], "place": [key[1]], "inner": [levels_above(below, False, levels)[-1][0]], "whole": [levels_above(below, True, levels)[-1][0]]})
 
-    cut = nodes.select("tree", "place", "node", F.expr(f"place div {SUPERBLOCK}").alias("block"))
+    cut = nodes.select("tree", "place", "node", F.expr(f"place div {FAN ** levels}").alias("block"))
     blocks = stored(cut.groupBy("tree", "block").applyInPandas(reduce, "tree string, place long, inner string, whole string"), "superblocks")
     last = blocks.groupBy("tree").agg(F.max("place").alias("last"))
     return blocks.join(last, "tree").select("tree", "place", F.when(F.col("last") == 0, F.col("whole")).otherwise(F.col("inner")).alias("node"), (F.col("last") == 0).alias("alone"))
 
 
-def layers(nodes: DataFrame) -> list[DataFrame]:
+def layers(nodes: DataFrame, levels: int) -> list[DataFrame]:
     """The layers above ``nodes``, up to the one that holds a single node for each tree."""
     found = []
     while not found or not found[-1].where("not alone").isEmpty():
-        nodes = stored(superblocks(nodes), "merkle-layer")
+        nodes = stored(superblocks(nodes, levels), "merkle-layer")
         found.append(nodes)
     return found
 
 
-def with_proofs(nodes: DataFrame, outer: DataFrame) -> DataFrame:
+def with_proofs(nodes: DataFrame, outer: DataFrame, levels: int) -> DataFrame:
     """Each node with its proof, its tree's subroot and the root.
 
     ``outer`` has the same for the node that stands for each superblock.
@@ -98,27 +99,27 @@ def with_proofs(nodes: DataFrame, outer: DataFrame) -> DataFrame:
 
     def finish(rows: pd.DataFrame, above: pd.DataFrame) -> pd.DataFrame:
         rows, top = rows.sort_values("place"), above.iloc[0]
-        levels = levels_above(rows["node"].tolist(), top["alone"])
-        proofs = [siblings(levels, k) + list(top["proof"]) for k in range(len(rows))]
+        inner = levels_above(rows["node"].tolist(), top["alone"], levels)
+        proofs = [siblings(inner, k) + list(top["proof"]) for k in range(len(rows))]
         folded = [fold(leaf, proof) for leaf, proof in zip(rows["received"], proofs)]
         return rows[["tree", "place", "id", "node"]].assign(subroot=top["subroot"], root=top["root"], proof=proofs, folded_root=folded)
 
-    cut = nodes.withColumn("block", F.expr(f"place div {SUPERBLOCK}"))
+    cut = nodes.withColumn("block", F.expr(f"place div {FAN ** levels}"))
     return cut.groupBy("tree", "block").cogroup(outer.groupBy("tree", "place")).applyInPandas(
         finish, "tree string, place long, id long, node string, subroot string, root string, proof array<string>, folded_root string")
 
 
-def down(above: list[DataFrame], top: DataFrame) -> DataFrame:
+def down(above: list[DataFrame], top: DataFrame, levels: int) -> DataFrame:
     """The outer nodes of the lowest superblocks, from those of the trees' own roots."""
     outer = top
     for upper, lower in zip(above[:0:-1], above[-2::-1]):
         inner = lower.select("tree", "place", "node", F.col("node").alias("received"), F.lit(None).cast("long").alias("id"))
-        found = with_proofs(inner, outer.join(upper.select("tree", "place", "alone"), ["tree", "place"]))
+        found = with_proofs(inner, outer.join(upper.select("tree", "place", "alone"), ["tree", "place"]), levels)
         outer = stored(found.select("tree", "place", "proof", "subroot", "root"), "outer-nodes")
     return outer.join(above[0].select("tree", "place", "alone"), ["tree", "place"])
 
 
-def audit(docs: DataFrame, fields: Sequence[str], received: Mapping[str, str] | None = None, source: str = "source", id_column: str = "doc_id") -> DataFrame:
+def audit(docs: DataFrame, fields: Sequence[str], received: Mapping[str, str] | None = None, source: str = "source", id_column: str = "doc_id", levels: int = LEVELS) -> DataFrame:
     """One row per document: ``doc_id, leaf, subroot, root, proof, folded_root, verified``.
 
     ``fields`` are hashed in this order.  ``received`` names, for fields that came back from
@@ -132,15 +133,15 @@ def audit(docs: DataFrame, fields: Sequence[str], received: Mapping[str, str] |
         F.col(id_column).cast("long").alias("id"), leaf_digest([F.col(f) for f in fields]).alias("node"), leaf_digest(as_received).alias("received"),
     )
     nodes = rank_within_groups(leaves, ["tree"], [F.col("id"), F.col("node"), F.col("received")], "place").withColumn("place", F.col("place") - 1)
-    above = layers(nodes)
+    above = layers(nodes, levels)
     sources = rank_within_groups(above[-1].select(F.col("tree").alias("name"), "node", F.lit("").alias("tree")), ["tree"], [F.col("name")], "place").withColumn("place", F.col("place") - 1)
-    over_all = layers(sources)
+    over_all = layers(sources, levels)
     root = over_all[-1].select("tree", "place", F.array().cast("array<string>").alias("proof"), F.col("node").alias("subroot"), F.col("node").alias("root"))
-    proven = with_proofs(sources.select("tree", "place", "node", F.col("node").alias("received"), F.lit(None).cast("long").alias("id")), down(over_all, root))
+    proven = with_proofs(sources.select("tree", "place", "node", F.col("node").alias("received"), F.lit(None).cast("long").alias("id")), down(over_all, root, levels), levels)
     tops = stored(
         proven.select("place", "proof", "root").join(sources.select("place", "name", "node"), "place")
         .select(F.col("name").alias("tree"), F.lit(0).cast("long").alias("place"), "proof", F.col("node").alias("subroot"), "root"),
         "subroots",
     )
-    found = with_proofs(nodes, down(above, tops))
+    found = with_proofs(nodes, down(above, tops, levels), levels)
     return found.select(F.col("id").alias("doc_id"), F.col("node").alias("leaf"), "subroot", "root", "proof", "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
