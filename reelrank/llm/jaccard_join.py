@@ -42,6 +42,8 @@ PERCENT = 85
 RADIUS = 1 - PERCENT / 100
 #: Pivots of a region that one pivot has not settled, and the size up to which it is compared pair by pair.
 PIVOTS, SMALL = 8, 16
+#: Linked sets share one more of their first shingles for each so many that they have, if as many more are taken.
+PER_EXTRA = 32
 #: Counters of shingles that order them from rare to common, whatever the size of the input.
 SLOTS = 1 << 18
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93], np.uint64)
@@ -82,7 +84,7 @@ def commonness(docs: DataFrame) -> np.ndarray:
 
 
 def signatures(docs: DataFrame, levels: np.ndarray) -> DataFrame:
-    """``doc_id, sequence`` (a digest of the words), ``n_shingles`` and the rarest shingles ``first``, one of which every linked set shares."""
+    """``doc_id, sequence`` (a digest of the words), ``n_shingles`` and the rarest shingles ``first``, some of which every linked set shares."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_128_digest
@@ -92,7 +94,7 @@ def signatures(docs: DataFrame, levels: np.ndarray) -> DataFrame:
             for words, names in shingles(batch.column(1)):
                 digests.append(xxh3_128_digest(words))
                 sizes.append(len(names))
-                order = np.lexsort((names, levels[slot_of(names)]))[: len(names) - -(-PERCENT * len(names) // 100) + 1]
+                order = np.lexsort((names, levels[slot_of(names)]))[: len(names) - -(-PERCENT * len(names) // 100) + 1 + len(names) // PER_EXTRA]
                 first.append(names[order].view(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(digests, pa.binary()), pa.array(sizes, pa.int64()), pa.array(first, pa.list_(pa.int64()))],
@@ -119,13 +121,32 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         "a", "b", (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= PERCENT * union).alias("linked"))
 
 
+def shared_regions(rows: DataFrame) -> DataFrame:
+    """Rows (``region, id, n, place``) of regions with company that can be similar enough, with the region's ``pivot, n_pivot``."""
+    regions = rows.groupBy("region").agg(F.count("*").alias("size"), F.min("n").alias("least"), F.min(F.struct("place", "id", "n")).alias("pivot")).where("size > 1")
+    # What follows a shared shingle, and the few before it, bound all that two sets share.
+    most = F.col("n") - F.col("place") + F.floor(F.col("n") / PER_EXTRA)
+    enough = (100 + PERCENT) * most >= PERCENT * (F.col("n") + F.col("least"))
+    return rows.join(regions, "region").where(enough).select("region", "id", "n", "place", F.col("pivot.id").alias("pivot"), F.col("pivot.n").alias("n_pivot"))
+
+
 def first_regions(classes: DataFrame) -> DataFrame:
-    """``region, id, n, pivot, n_pivot``: documents that may be linked by a rare shingle."""
+    """``region, id, n, pivot, n_pivot``: documents that may be linked by a rare shingle.
+
+    Most documents share a few rare shingles with others by chance.  Linked ones share more of
+    them, in proportion to their size, so documents with too few are left out.
+
+    The set of all shingles is a pivot of its own: the distance to it follows from a set's size.
+    So each region is cut into bands of size, and each document also goes into the next band.
+    """
     rows = classes.select("id", F.col("n_shingles").alias("n"), F.posexplode("first").alias("place", "region"))
-    regions = rows.groupBy("region").agg(F.count("*").alias("size"), F.min("n").alias("least"), F.min(F.struct("place", "id", "n")).alias("pivot")).where("size > 1")
-    # Where two sets first agree, what follows bounds all that they share.
-    enough = (100 + PERCENT) * (F.col("n") - F.col("place")) >= PERCENT * (F.col("n") + F.col("least"))
-    return rows.join(regions, "region").where(enough).select("region", "id", "n", F.col("pivot.id").alias("pivot"), F.col("pivot.n").alias("n_pivot"))
+    shared = stored(shared_regions(rows).select("region", "id", "n", "place"), "shared-shingles")
+    # The smaller of two linked sets has at least PERCENT of the larger one's size.
+    likely = shared.groupBy("id").agg(F.count("*").alias("found"), F.first("n").alias("n")).where(F.col("found") > F.floor(F.ceil(F.col("n") * PERCENT / 100) / PER_EXTRA))
+    needed = F.col("place") <= F.col("n") - F.ceil(F.col("n") * PERCENT / 100)
+    band = F.floor(F.log("n") / F.lit(-np.log(PERCENT / 100) * 1.0001))
+    banded = shared.where(needed).join(likely.select("id"), "id").withColumn("band", F.explode(F.array(band, band + 1)))
+    return shared_regions(banded.withColumn("region", F.xxhash64("region", "band")).drop("band")).drop("place")
 
 
 def may_link(n: str, other: str) -> Column:
