@@ -13,13 +13,14 @@ one component.
 **Recursion.**  A region that still holds several components gets more pivots.  Each document
 belongs to its nearest pivot (a Voronoi cell) and is copied into every cell whose pivot is at most
 two radii farther away.  By the triangle inequality, linked documents then meet in a cell.  Cells
-are regions again, until they are small or no pivot divides them.  What is left there is compared
-pair by pair, unless the distances to the pivot differ by more than the radius.  No link is lost.
+are regions again, until they are small and compared pair by pair, unless the distances to the
+pivot differ by more than the radius.  Where pivots divide a region no further, its documents meet
+once more by the shingles that are rare among them.  No link is lost.
 
 Texts are lower-cased A-Z and cut at ASCII white space.  With fewer than four words the whole
 sequence is the one shingle; null, empty and blank texts have none and are linked with nothing.
-Rows that repeat an id keep a row each, with the component of their own text; a row without an id
-is linked with nothing.  Other columns are ignored.
+Repeated rows keep a row each; a row without an id, and an id that comes with different texts, is
+linked with nothing.  Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -118,7 +119,7 @@ def distances(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b, n_a, n_b`` with ``distance`` and whether it links them."""
     union = F.col("n_a") + F.col("n_b") - F.col("shared")
     return compared(pairs.select("a", "b"), sets).drop("linked").join(pairs, ["a", "b"]).select(
-        "a", "b", (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= PERCENT * union).alias("linked"))
+        "a", "b", "n_b", (1 - F.col("shared") / union).alias("distance"), (100 * F.col("shared") >= PERCENT * union).alias("linked"))
 
 
 def shared_regions(rows: DataFrame) -> DataFrame:
@@ -173,7 +174,7 @@ def cells(members: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     near = met.drop("far").join(seen.select("a", F.col("b").alias("id"), F.col("distance").alias("far")), ["a", "id"]).join(others.select("region", "id"), ["region", "id"], "left_semi")
     nearest = F.min("far").over(Window.partitionBy("region", "id"))
     found = near.withColumn("nearest", nearest).where(F.col("far") <= F.col("nearest") + 2 * RADIUS + 1e-9)
-    return found.select(F.xxhash64("region", "a").alias("region"), "id", "n", "component", "far", F.col("size").alias("before")), seen.where("linked").select("a", "b")
+    return found.select(F.xxhash64("region", "a").alias("region"), "id", "n", "far", F.col("size").alias("before")), seen.where("linked").select("a", "b")
 
 
 def pairs_within(members: DataFrame) -> DataFrame:
@@ -184,36 +185,57 @@ def pairs_within(members: DataFrame) -> DataFrame:
     return met.select(F.col("id_a").alias("a"), F.col("id").alias("b"), "n_a", F.col("n").alias("n_b")).distinct()
 
 
+def pairs_by_own_shingles(members: DataFrame, docs: DataFrame) -> DataFrame:
+    """Pairs that may be linked, where pivots no longer divide the documents of a region.
+
+    Such documents have most shingles in common.  Ordered by how rare they are among these
+    documents alone, what is peculiar to each comes first, and few of them still meet.
+    """
+    labels = stored(members.select("id", "component").distinct(), "crowded")
+    texts = stored(docs.join(labels.select(F.col("id").alias("doc_id")), "doc_id"), "crowded-texts")
+    rows = signatures(texts, commonness(texts)).select(F.col("doc_id").alias("id"), F.col("n_shingles").alias("n"), F.posexplode("first").alias("place", "region"))
+    rows = shared_regions(stored(rows, "crowded-shingles")).drop("pivot", "n_pivot").join(labels, "id")
+    other = rows.select("region", *[F.col(c).alias(f"{c}_a") for c in ("id", "n", "component", "place")])
+    most = F.least(F.col("n") - F.col("place"), F.col("n_a") - F.col("place_a"))
+    enough = (100 + PERCENT) * most >= PERCENT * (F.col("n") + F.col("n_a"))
+    met = rows.join(other, "region").where((F.col("id_a") < F.col("id")) & (F.col("component") != F.col("component_a")) & enough)
+    return met.select(F.col("id_a").alias("a"), F.col("id").alias("b"), "n_a", F.col("n").alias("n_b")).distinct()
+
+
 def linked_components(classes: DataFrame, docs: DataFrame) -> DataFrame | None:
     """``id, component`` of all linked classes; none if there is no link."""
-    members = stored(first_regions(classes), "shingle-regions")
-    sets = stored(shingle_sets(docs.join(members.select(F.col("id").alias("doc_id")).distinct(), "doc_id")), "region-sets")
-    met = members.where((F.col("id") != F.col("pivot")) & may_link("n", "n_pivot"))
-    first = stored(distances(met.select(F.col("pivot").alias("a"), F.col("id").alias("b"), F.col("n_pivot").alias("n_a"), F.col("n").alias("n_b")).distinct(), sets), "first-pivots")
-    links = first.where("linked").select("a", "b")
-    labels = None if links.isEmpty() else components(links)
-    own = members.where("id != pivot").select("region", "id", "n", F.lit(0.0).alias("far"), F.lit(None).cast("long").alias("before"))
-    own = own.withColumn("component", F.col("id")) if labels is None else own.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    more = []
-    while not (rest := stored(apart(own), "regions-apart")).isEmpty():
-        done = (F.col("size") <= SMALL) | F.coalesce(4 * F.col("size") > 3 * F.col("before"), F.lit(False))
-        more.append(distances(pairs_within(rest.where(done)), sets).where("linked").select("a", "b"))
-        own, found = cells(rest.where(~done), sets)
-        more.append(found)
-    if more:
-        found = stored(reduce(DataFrame.unionByName, more), "further-links")
+    # Regions with the same pivot go on as one: their documents have known distances to it.
+    met = stored(first_regions(classes).where("id != pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b"), F.col("n_pivot").alias("n_a"), F.col("n").alias("n_b")).distinct(), "first-regions")
+    ids = met.select(F.col("a").alias("doc_id")).unionByName(met.select(F.col("b").alias("doc_id"))).distinct()
+    sets = stored(shingle_sets(docs.join(ids, "doc_id")), "region-sets")
+    first = stored(distances(met, sets), "first-pivots")
+    own = first.select(F.col("a").alias("region"), F.col("b").alias("id"), F.col("n_b").alias("n"), F.col("distance").alias("far"), F.lit(None).cast("long").alias("before"))
+    links, labels, found = None, None, first.where("linked").select("a", "b")
+    while True:
         if not found.isEmpty():
-            labels = components(links.unionByName(found))
-    return labels
+            links = found if links is None else links.unionByName(found)
+            labels = components(links)
+        named = own.withColumn("component", F.col("id")) if labels is None else own.join(labels, "id", "left").withColumn("component", F.coalesce("component", "id"))
+        rest = stored(apart(named), "regions-apart")
+        if rest.isEmpty():
+            return labels
+        small, divided = F.col("size") <= SMALL, F.coalesce(4 * F.col("size") <= 3 * F.col("before"), F.lit(True))
+        pairs = pairs_within(rest.where(small))
+        if not (crowded := rest.where(~small & ~divided)).isEmpty():
+            pairs = pairs.unionByName(pairs_by_own_shingles(crowded, docs)).distinct()
+        own, by_pivots = cells(rest.where(~small & divided), sets)
+        found = stored(by_pivots.unionByName(distances(pairs, sets).where("linked").select("a", "b")), "further-links")
 
 
 def similar_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``, the smallest id that links lead to."""
     docs = docs.select(F.col(id_column).cast("long").alias("doc_id"), text_of(text).alias("text"))
     signed = stored(signatures(docs, commonness(docs)), "shingle-signatures")
+    code = F.xxhash64("sequence")
+    unclear = signed.groupBy("doc_id").agg((F.min(code) < F.max(code)).alias("unclear")).where("unclear")
     # Equal word sequences are one class, named by its smallest id.
     classes = stored(
-        signed.where("n_shingles > 0 and doc_id is not null").groupBy("sequence")
+        signed.where("n_shingles > 0 and doc_id is not null").join(unclear, "doc_id", "left_anti").groupBy("sequence")
         .agg(F.min("doc_id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("first").alias("first")),
         "word-sequences",
     )
@@ -221,5 +243,6 @@ def similar_classes(docs: DataFrame, id_column: str = "doc_id", text: str = "tex
     named = classes.select("sequence", F.col("id").alias("component_id"))
     if labels is not None:
         named = classes.select("sequence", "id").join(labels, "id", "left").select("sequence", F.coalesce("component", "id").alias("component_id"))
-    found = signed.select("doc_id", "n_shingles", "sequence").join(named, "sequence", "left")
-    return found.select("doc_id", "n_shingles", F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
+    found = signed.select("doc_id", "n_shingles", "sequence").join(unclear, "doc_id", "left").join(named, "sequence", "left")
+    linked = F.when(F.col("doc_id").isNotNull() & F.col("unclear").isNull(), F.col("component_id"))
+    return found.select("doc_id", "n_shingles", F.coalesce(linked, "doc_id").alias("component_id"))

@@ -61,7 +61,7 @@ def test_components_equal_all_pairs(spark, monkeypatch, small):
 
 
 def test_rows_without_id_or_links(spark):
-    rows = [(None, "a b c d e", None, None), (7, "a b c d e", None, None), (7, "f g h i j", None, None), (8, None, None, None)]
+    rows = [(None, "a b c d e", None, None), (7, "a b c d e", None, None), (7, "f g h i j", None, None), (8, None, None, None), (9, "a b c d e", None, None)]
     got = jaccard_join.similar_classes(spark.createDataFrame(rows, SCHEMA)).collect()
-    assert sorted(map(tuple, got), key=str) == sorted([(None, 2, None), (7, 2, 7), (7, 2, 7), (8, 0, 8)], key=str)
+    assert sorted(map(tuple, got), key=str) == sorted([(None, 2, None), (7, 2, 7), (7, 2, 7), (8, 0, 8), (9, 2, 9)], key=str)
     assert jaccard_join.similar_classes(spark.createDataFrame([], SCHEMA)).isEmpty()
