@@ -28,6 +28,7 @@ from reelrank.schemas import BEST_RATED, NEWEST
 from reelrank.session import new_run_dir, reliable_checkpoint
 from reelrank.sources import tables
 from reelrank.sources.files import deliver_single_file, write_sorted_lines
+from reelrank.sources.results import replace_single_file
 
 BEST_RATED_COLUMNS = ["genre", "title", "year", "rating"]
 NEWEST_COLUMNS = ["genre", "title", "year"]
@@ -97,13 +98,14 @@ def deliver_top_rated(spark: SparkSession, tables_dir: str, search: Search = Sea
                       out_dir: str | None = None) -> tuple[DataFrame, str]:
     """Run a bounded best-rated search and write it as one ``;``-separated file.
 
-    The delivered file is read back as the result, so the query runs once.
+    Without ``out_dir``, a folder that must not exist yet, the file replaces the one of the last
+    run over the same tables, at a path that stays the same.  The delivered file is read back as
+    the result, so the query runs once.
     """
-    movies, ratings = _inputs(spark, tables_dir)
-    path = out_dir or new_run_dir(spark, "top_rated_by_genre")
-    delivered = deliver_single_file(best_rated(movies, ratings, search), path, BEST_RATED_COLUMNS,
-                                    RESULT_ORDER, BEST_RATED)
-    return delivered, path
+    ranked = best_rated(*_inputs(spark, tables_dir), search)
+    if out_dir is None:
+        return replace_single_file(ranked, tables_dir, "top_rated_by_genre", BEST_RATED_COLUMNS, RESULT_ORDER, BEST_RATED)
+    return deliver_single_file(ranked, out_dir, BEST_RATED_COLUMNS, RESULT_ORDER, BEST_RATED), out_dir
 
 
 def top_rated_by_genre(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,6 +25,7 @@ from reelrank.plans.best_rated import (
     MEANS_SQL,
     TOP_N,
     TOP_RATED_BY_GENRE_SQL,
+    best_rated_sql,
     project_best_rated,
 )
 from reelrank.sources import store, tables
@@ -32,6 +33,8 @@ from reelrank.sources.store import store_for
 
 LANDING = ("landing_movies", "landing_ratings")
 CLEAN = ("clean_movies", "clean_ratings")
+# Prefix of the database that holds a source folder's clean tables for later applications.
+CLEAN_DATABASE = "reelrank_clean"
 
 
 def with_row_id(df: DataFrame, name: str = "id") -> DataFrame:
@@ -65,6 +68,27 @@ def materialize_clean(spark: SparkSession, database: str) -> DataFrame:
     return store.row_counts(spark, database, list(CLEAN))
 
 
+def note_layout(spark: SparkSession, database: str, complete: bool) -> None:
+    """Record that the clean tables are complete, and their number of buckets; or that they are being replaced."""
+    store.ensure_table(spark, database, "clean_layout", "buckets INT")
+    layout = spark.range(1 if complete else 0).select(F.lit(store.bucket_count(spark)).alias("buckets"))
+    store.overwrite_table(layout, database, "clean_layout")
+
+
+def attach_clean(spark: SparkSession, database: str) -> bool:
+    """Name the clean tables that an earlier application stored; False if there are none, or not all of them.
+
+    Only names are made, in this application's catalog; the stored files are not touched.
+    """
+    store.ensure_database(spark, database)
+    layout = spark.table(store.ensure_table(spark, database, "clean_layout", "buckets INT")).first()
+    if layout is None:
+        return False
+    store.ensure_table(spark, database, "clean_movies", store.CLEAN_MOVIES_DDL, "genre", "movie_id", layout["buckets"])
+    store.ensure_table(spark, database, "clean_ratings", store.CLEAN_RATINGS_DDL, bucketed_by="movie_id", buckets=layout["buckets"])
+    return True
+
+
 def search_stored(spark: SparkSession, database: str, search: Search = Search(n=TOP_N)) -> DataFrame:
     """Best-rated search over the stored clean tables only."""
     movies = spark.table(store.qualified(database, "clean_movies")).drop("id")
@@ -85,10 +109,25 @@ def load_landing_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def materialize_clean_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store clean movie-genre rows and per-movie means once, replacing earlier contents."""
-    database = store_for(tables_dir, "reelrank_clean")
+    database = store.ensure_database(spark, store_for(tables_dir, CLEAN_DATABASE))
+    note_layout(spark, database, complete=False)
     create_tables(spark, database)
     load_landing(spark, database, tables.movie_catalog(spark, tables_dir), tables.user_ratings(spark, tables_dir))
-    return materialize_clean(spark, database)
+    counts = materialize_clean(spark, database)
+    note_layout(spark, database, complete=True)
+    return counts
+
+
+def search_stored_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Titles with ``love`` in them, released up to 2000, twenty per genre, from tables stored earlier.
+
+    A new application finds the clean tables that an earlier one stored for the same inputs and
+    reads nothing else.  Only if there are none are they stored first.
+    """
+    database = store_for(tables_dir, CLEAN_DATABASE)
+    if not attach_clean(spark, database):
+        materialize_clean_tables(spark, tables_dir)
+    return search_stored(spark, database, Search(pattern="love", title_match="literal_ci", year_from=1800, year_to=2000, n=20))
 
 
 def top_rated_from_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,3 +162,5 @@ UNION ALL SELECT 'clean_ratings', count(*) FROM means
 """
 
 TOP_RATED_FROM_TABLES_SQL = TOP_RATED_BY_GENRE_SQL
+
+SEARCH_STORED_TABLES_SQL = best_rated_sql("contains(lower(title), 'love') AND year BETWEEN 1800 AND 2000", 20)

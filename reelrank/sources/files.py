@@ -64,14 +64,24 @@ def result_lines(df: DataFrame, fields: list[str], order, sep: str = ";",
     return header.unionByName(numbered)
 
 
+def single_part(df: DataFrame, fields: list[str], order, sep: str = ";") -> DataFrame:
+    """The lines of a bounded result, header first, in one partition."""
+    lines = result_lines(df, fields, order, sep, FILE_QUOTE_TRIGGERS)
+    return lines.repartition(1).sortWithinPartitions("line_no").select("line")
+
+
+def read_result(spark: SparkSession, path: str, schema: StructType, sep: str = ";") -> DataFrame:
+    """The typed rows of a delivered result."""
+    return spark.read.csv(path, schema=schema, sep=sep, header=True, quote='"', escape='"', multiLine=True)
+
+
 def write_single_file(df: DataFrame, path: str, fields: list[str], order, sep: str = ";") -> str:
     """Write a bounded result as one text file: header, then rows in ``order``.
 
     One shuffle into a single partition, sorted there; suits top-N results, whose
     size does not grow with the input.
     """
-    lines = result_lines(df, fields, order, sep, FILE_QUOTE_TRIGGERS)
-    lines.repartition(1).sortWithinPartitions("line_no").select("line").write.text(path)
+    single_part(df, fields, order, sep).write.text(path)
     return path
 
 
@@ -83,8 +93,7 @@ def deliver_single_file(df: DataFrame, path: str, fields: list[str], order, sche
     around, and what the caller gets is exactly what was delivered.
     """
     write_single_file(df, path, fields, order, sep)
-    return df.sparkSession.read.csv(path, schema=schema, sep=sep, header=True, quote='"', escape='"',
-                                    multiLine=True)
+    return read_result(df.sparkSession, path, schema, sep)
 
 
 def write_sorted_lines(df: DataFrame, path: str, fields: list[str], order, sep: str = ";") -> str:

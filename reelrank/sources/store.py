@@ -73,14 +73,19 @@ def recreate_table(spark: SparkSession, database: str, table: str, ddl: str,
 
 
 def ensure_table(spark: SparkSession, database: str, table: str, ddl: str,
-                 partitioned_by: str | None = None, bucketed_by: str | None = None) -> str:
-    """Attach to the table at its fixed path, with the rows of earlier applications; create it if absent."""
+                 partitioned_by: str | None = None, bucketed_by: str | None = None,
+                 buckets: int | None = None, using: str = "parquet") -> str:
+    """Attach to the table at its fixed path, with the rows of earlier applications; create it if absent.
+
+    ``buckets`` is the number that the stored files were written with, where it isn't
+    :func:`bucket_count`.
+    """
     name = qualified(database, table)
     if spark.catalog.tableExists(name):
         return name
     partitions = f" PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
-    buckets = f" CLUSTERED BY ({bucketed_by}) INTO {bucket_count(spark)} BUCKETS" if bucketed_by else ""
-    spark.sql(f"CREATE TABLE {name} ({ddl}) USING parquet{partitions}{buckets} LOCATION '{database_path(spark, database)}/{table}'")
+    buckets = f" CLUSTERED BY ({bucketed_by}) INTO {buckets or bucket_count(spark)} BUCKETS" if bucketed_by else ""
+    spark.sql(f"CREATE TABLE {name} ({ddl}) USING {using}{partitions}{buckets} LOCATION '{database_path(spark, database)}/{table}'")
     if partitioned_by:
         spark.table(name).limit(0).write.insertInto(name)  # makes the folder where there is none yet
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")

@@ -51,3 +51,7 @@ def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "search_requests")
+
+
+def club_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "club_ratings")

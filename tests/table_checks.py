@@ -12,7 +12,7 @@ def build_session(*args, **kwargs):
     return build(*args, **kwargs)
 
 
-TABLES = ("movie_catalog", "user_ratings", "rating_events", "landed_lines", "search_requests")
+TABLES = ("movie_catalog", "user_ratings", "rating_events", "landed_lines", "search_requests", "club_ratings")
 
 
 def data_root() -> str:
