@@ -7,7 +7,8 @@ character changes, coverage by dictionary words, being part of a path, and the w
 It is trained from labelled findings.  Finding, features and scoring are Spark expressions.
 
 Null and empty texts have no findings.  Each occurrence is a finding of its own, in repeated rows
-too.  Extra columns are ignored.  The result shows the first four characters only and a digest.
+too.  Without labels of both kinds there is no forest, and every finding counts as a secret with a
+score of 1.  Extra columns are ignored.  The result shows the first four characters only and a digest.
 """
 
 from __future__ import annotations
@@ -70,17 +71,20 @@ def with_features(found: DataFrame) -> DataFrame:
     })
 
 
-def fit(labelled: DataFrame, trees: int = 20, depth: int = 5) -> PipelineModel:
-    """Train from findings with columns ``value, before, after`` and ``label`` (1: a secret)."""
+def fit(labelled: DataFrame, trees: int = 20, depth: int = 5) -> PipelineModel | None:
+    """Train from findings with columns ``value, before, after`` and ``label`` (1: a secret); None without both labels."""
+    if labelled.select("label").distinct().count() < 2:
+        return None
     forest = RandomForestClassifier(featuresCol="_vector", labelCol="label", numTrees=trees, maxDepth=depth, seed=11, rawPredictionCol="_raw", probabilityCol="_chance", predictionCol="_guess")
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="_vector"), forest]).fit(with_features(labelled))
 
 
-def scan(docs: DataFrame, model: PipelineModel, id_column: str = "doc_id", text: str = "text", threshold: float = 0.5) -> DataFrame:
+def scan(docs: DataFrame, model: PipelineModel | None, id_column: str = "doc_id", text: str = "text", threshold: float = 0.5) -> DataFrame:
     """One row per finding: ``doc_id, finding, shown, value_sha256, score, secret``."""
     found = findings(docs.select(F.col(id_column).alias("doc_id"), F.col(text).alias("text")), ["doc_id"])
-    score = vector_to_array("_chance")[1]
-    return model.transform(with_features(found)).select(
+    scored = found if model is None else model.transform(with_features(found))
+    score = F.lit(1.0) if model is None else vector_to_array("_chance")[1]
+    return scored.select(
         "doc_id", "finding", F.left("value", F.lit(4)).alias("shown"), F.sha2(F.col("value").cast("binary"), 256).alias("value_sha256"),
         score.alias("score"), (score >= threshold).alias("secret"),
     )

@@ -29,7 +29,8 @@ SECOND_PERSON = frozenset(
 STEMS = (4, 5)
 NEAR = 3
 WORD = re.compile(r"[^\W_]+(?:[@$*!0-9]+[^\W_]+)*")
-OBFUSCATED = re.compile(r"[^\W\d_]+[@$*!0-9]+[^\W\d_]+")
+#: Starts at the beginning of a run of letters only, so long runs are read once.
+OBFUSCATED = re.compile(r"(?<![^\W\d_])[^\W\d_]+[@$*!0-9]+[^\W\d_]+")
 LEXICAL = "hits double, kinds double, density double, addressed double, obfuscated double"
 FEATURES = ["hits", "kinds", "density", "addressed", "obfuscated", "capitals", "exclamations", "symbols"]
 
