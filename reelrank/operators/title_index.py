@@ -1,0 +1,63 @@
+"""Find the titles that match many patterns without testing every pattern on every title.
+
+Most patterns hold some plain text that each match must contain.  A piece of one to three
+characters of it, the one that the fewest titles have, leads from the pattern to the titles that
+can match, by an ordinary join.  Only these are tested with the regular expression.
+"""
+
+from __future__ import annotations
+
+import re
+from string import ascii_lowercase, ascii_uppercase
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+#: Longest pieces of text that lead from patterns to titles.
+PIECE = 3
+
+
+def lower_letters(text: str) -> str:
+    return text.translate(str.maketrans(ascii_uppercase, ascii_lowercase))
+
+
+def required_text(pattern: str | None) -> str | None:
+    """The longest text, with A-Z in lower case, that every match holds; None if that isn't plain to see.
+
+    Only plain text with anchors, ``.`` and ``.*`` is taken apart, after an optional ``(?i)``.
+    """
+    body = (pattern or "").removeprefix("(?i)")
+    if re.search(r"[\\\[\](){}|?+]|(?<!\.)\*", body):
+        return None
+    return lower_letters(max(re.split(r"[.*^$]", body), key=len)) or None
+
+
+@F.pandas_udf(StringType())
+def required_texts(patterns: pd.Series) -> pd.Series:
+    return patterns.map(required_text)
+
+
+def pieces(text: str | Column, lengths: Column) -> Column:
+    """The distinct pieces of a text that have one of the lengths."""
+    text = F.col(text) if isinstance(text, str) else text
+    cut = F.transform(lengths, lambda n: F.transform(
+        F.filter(F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1))), lambda at: at + n <= F.length(text) + 1), lambda at: F.substr(text, at, n)))
+    return F.array_distinct(F.flatten(cut))
+
+
+def titles_to_test(titles: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``pattern, title`` pairs that can match, for ``patterns`` with their ``required`` text."""
+    text = F.translate("title", ascii_uppercase, ascii_lowercase)
+    whole = F.array(*[F.lit(n) for n in range(1, PIECE + 1)])
+    own = patterns.select("pattern", F.explode(pieces("required", F.array(F.least(F.length("required"), F.lit(PIECE))))).alias("piece"))
+    held = titles.select("title", F.explode(pieces(text, whole)).alias("piece")).join(own.select("piece").distinct(), "piece")
+    counts = held.groupBy("piece").agg(F.count("*").alias("titles"))
+    rarest = own.join(counts, "piece", "left").groupBy("pattern").agg(F.min(F.struct(F.coalesce("titles", F.lit(0)), "piece")).alias("least"))
+    return held.join(rarest.select("pattern", F.col("least.piece").alias("piece")), "piece").select("pattern", "title")
+
+
+def matching_titles(titles: DataFrame, patterns: DataFrame) -> DataFrame:
+    """``pattern, title`` for every distinct title that a pattern with ``required`` text matches."""
+    return titles_to_test(titles, patterns).where(F.expr("title RLIKE pattern"))

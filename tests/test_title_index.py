@@ -1,0 +1,21 @@
+import re
+
+from reelrank.operators.title_index import matching_titles, required_text, required_texts, titles_to_test
+
+
+def test_required_text():
+    want = {"Love": "love", "^The ": "the ", "Winter.*Summer": "winter", "(?i)NIGHT": "night", "Garden$": "garden", "O'": "o'", "夜": "夜", "É.a": "É",
+            "Harbor|River": None, r"\d": None, "ab?": None, "ab*c": None, "[ab]c": None, "(?i)(a)": None, "": None, ".*": None, None: None}
+    assert {p: required_text(p) for p in want} == want
+
+
+def test_few_titles_are_tested(spark):
+    # Made-up titles: 2,000 with common words, some with the words asked for.
+    titles = [f"The {w} of {k}" for k in range(500) for w in ("House", "Night", "Road", "Sea")] + ["Zanzibar Nights", "LOVE", "Glove (é)", "夜", "x"]
+    patterns = ["Zanz", "(?i)love", "Love", "^The N.*of 77$", "夜", "é", "Nowhere", "The House of 49"]
+    t = spark.createDataFrame([(x,) for x in titles], "title string")
+    p = spark.createDataFrame([(x,) for x in patterns], "pattern string").withColumn("required", required_texts("pattern"))
+    got = {(r.pattern, r.title) for r in matching_titles(t, p).collect()}
+    assert got == {(q, x) for q in patterns for x in titles if re.search(q, x)}
+    tested = titles_to_test(t, p).count()
+    assert len(got) <= tested < 0.1 * len(titles) * len(patterns)
