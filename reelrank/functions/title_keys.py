@@ -6,7 +6,7 @@ import unicodedata
 
 import pandas as pd
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 
 def title_key(title: str | None) -> str | None:
@@ -28,3 +28,14 @@ def title_key(title: str | None) -> str | None:
 @F.pandas_udf(StringType())
 def title_keys(titles: pd.Series) -> pd.Series:
     return titles.map(title_key)
+
+
+def title_words(title: str | None) -> list[str]:
+    """The distinct words of a title: runs of letters and numbers in lower case, without accents."""
+    plain = "".join(c for c in unicodedata.normalize("NFD", title or "") if unicodedata.category(c)[0] != "M").lower()
+    return sorted(set("".join(c if unicodedata.category(c)[0] in "LN" else " " for c in plain).split()))
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def words_of_titles(titles: pd.Series) -> pd.Series:
+    return titles.map(title_words)
