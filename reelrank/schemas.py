@@ -44,6 +44,7 @@ SEARCH_REQUESTS = schema_of(
     "request_id BIGINT, pattern STRING, genres STRING, year_from INT, year_to INT, n INT, "
     "requested_at TIMESTAMP"
 )
+CLUB_FILMS = schema_of("film_id BIGINT, title_year STRING, genres STRING")
 CLUB_RATINGS = schema_of("member_id BIGINT, film_id BIGINT, rating DECIMAL(5,2), rated_at TIMESTAMP")
 
 CLEAN_MOVIES = schema_of("movie_id BIGINT, title STRING, year INT, genre STRING")
@@ -57,5 +58,6 @@ TABLE_SCHEMAS = {
     "rating_events": RATING_EVENTS,
     "landed_lines": LANDED_LINES,
     "search_requests": SEARCH_REQUESTS,
+    "club_films": CLUB_FILMS,
     "club_ratings": CLUB_RATINGS,
 }

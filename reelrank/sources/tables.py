@@ -53,5 +53,9 @@ def search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "search_requests")
 
 
+def club_films(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "club_films")
+
+
 def club_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "club_ratings")
