@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from itertools import chain
 
 import numpy as np
 
@@ -41,11 +42,11 @@ class ChunkTable(dict):
     def encode_new(self) -> None:
         if not self.new:
             return
-        found = [np.asarray(ids, np.uint32) for ids in self.encode(self.new)]
+        found = list(self.encode(self.new))
         sizes = np.fromiter(map(len, found), np.int64, len(found))
         self.begins = np.concatenate([self.begins, len(self.flat) + np.cumsum(sizes) - sizes])
         self.sizes = np.concatenate([self.sizes, sizes])
-        self.flat = np.concatenate([self.flat, *found])
+        self.flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(found), np.uint32, int(sizes.sum()))])
         self.new = []
 
     def encode_texts(self, texts: Iterable[list[str]]) -> list[np.ndarray]:

@@ -16,9 +16,10 @@ end id only.  Rows without an id come first, repeated ids follow each other.
 
 from __future__ import annotations
 
+import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -27,6 +28,8 @@ import zstandard
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from reelrank.llm.chunks import ChunkTable, portions
 from reelrank.llm.common import order_key, shuffle_partitions, slice_bounds, slice_of, text_of
@@ -39,6 +42,14 @@ CHUNK_FIELDS = "slice int, chunk int, start long, n_ids long, doc_ids array<long
 NOT_SPACE = re.compile("[\x1c-\x1f]")
 WORD = re.compile("[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
+#: The pattern by which a tokenizer cuts normalised text into runs; tokens never cross them.
+RUNS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Words of ASCII and Western European letters, which normalising only lower-cases.  ``<`` may begin a special token.
+PLAIN = re.compile("[!-;=-~\xc0-\xd6\xd8-\xf6\xf8-\xff]+")
+PLAIN_RUNS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z\xdf-\xf6\xf8-\xff]+|[0-9]|[^a-z0-9\xdf-\xf6\xf8-\xff]+")
+#: How the vocabulary spells letters beyond ASCII: a character for each of their bytes.
+SPELLED = {letter: ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str(chr(letter))[0][0] for letter in range(0xDF, 0x100)}
+
 
 def words(text: str) -> list[str]:
     return WORD.findall(text) if NOT_SPACE.search(text) else text.split()
@@ -69,14 +80,60 @@ def from_planes(planes: list[bytes], n_ids: int, bits: bool = False) -> np.ndarr
     return np.concatenate([np.zeros(0, "<u4"), *out])
 
 
+def drops_white_space(tokenizer_file: str) -> bool:
+    """Whether the tokenizer cuts text into ``RUNS`` after changing single characters only."""
+    with open(tokenizer_file, encoding="utf-8") as file:
+        parts = json.load(file)
+    before, cut = parts["normalizer"] or {}, parts["pre_tokenizer"] or {}
+    first, *rest = cut.get("pretokenizers") or [{}]
+    return (
+        [n["type"] for n in before.get("normalizers", [])] == ["NFC", "Replace", "Lowercase"]
+        and before["normalizers"][1] == {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+        and first == {"type": "Split", "pattern": {"Regex": RUNS}, "behavior": "Removed", "invert": True}
+        and rest == [{"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]
+        and all(t["special"] and not (t["lstrip"] or t["rstrip"] or t["single_word"]) and "<" in t["content"] for t in parts["added_tokens"])
+    )
+
+
+class WordEncoder:
+    """Encodes distinct words by the runs inside them, which repeat far more often than rare words do.
+
+    Words with characters beyond ``PLAIN`` go to the tokenizer whole.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, most: int = 300_000):
+        self.tokenizer, self.model, self.most = tokenizer, tokenizer.model, most
+        self.runs: dict[str, list[int]] = {}
+
+    def run_ids(self, run: str) -> list[int]:
+        self.runs[run] = ids = [t.id for t in self.model.tokenize(run if run.isascii() else run.translate(SPELLED))]
+        return ids
+
+    def word_ids(self, word: str) -> list[int]:
+        word = word.lower()
+        if word.isalpha():
+            return self.runs.get(word) or self.run_ids(word)
+        return [i for run in PLAIN_RUNS.findall(word) for i in self.runs.get(run) or self.run_ids(run)]
+
+    def __call__(self, new: list[str]) -> list[list[int]]:
+        if len(self.runs) > self.most:
+            self.runs.clear()
+        found = [self.word_ids(w) if PLAIN.fullmatch(w) else None for w in new]
+        rest = [k for k, ids in enumerate(found) if ids is None]
+        for k, e in zip(rest, self.tokenizer.encode_batch_fast([new[k] for k in rest], add_special_tokens=False)):
+            found[k] = e.ids
+        return found
+
+
 @lru_cache(maxsize=2)
-def word_table(tokenizer_file: str) -> ChunkTable:
-    """Encodes white-space separated words; needs a tokenizer whose pieces never cross white space."""
+def text_encoder(tokenizer_file: str) -> Callable[[list[str]], list[np.ndarray]]:
+    """Encodes texts as the library does: word by word where tokens can't cross white space, else whole."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
     tokenizer = Tokenizer.from_file(tokenizer_file)
-    return ChunkTable(lambda new: (e.ids for e in tokenizer.encode_batch_fast(new, add_special_tokens=False)))
+    if drops_white_space(tokenizer_file):
+        table = ChunkTable(WordEncoder(tokenizer))
+        return lambda texts: table.encode_texts(map(words, texts))
+    return lambda texts: [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
 
 def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder: str, bits: bool = False,
@@ -94,7 +151,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
     )
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table, end = word_table(SparkFiles.get(name)), np.array([end_id], np.uint32)
+        encode, end = text_encoder(SparkFiles.get(name)), np.array([end_id], np.uint32)
         schema = pa.schema([("slice", pa.int32()), ("chunk", pa.int32()), ("start", pa.int64()), ("n_ids", pa.int64()),
                             ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int64())), ("planes", pa.list_(pa.binary()))])
         now, chunk, start, waiting = None, 0, 0, 0
@@ -112,7 +169,7 @@ def write_token_files(docs: DataFrame, tokenizer_file: str, end_id: int, folder:
         for batch in batches:
             slices, keys, done = batch.column(0).to_pylist(), batch.column(1).to_pylist(), 0
             for texts in portions(batch.column(2).to_pylist()):
-                for found in table.encode_texts(map(words, texts)):
+                for found in encode(texts):
                     if slices[done] != now:
                         yield from flush()
                         now, chunk, start = slices[done], 0, 0
