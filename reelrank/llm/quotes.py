@@ -3,8 +3,9 @@
 A reply quotes earlier text behind ``>`` marks, one more for each level.  Every paragraph of a
 message, and every line of a longer paragraph, is hashed as a passage, on each level.  A quoted
 passage is linked to the latest earlier message with that passage in its own text.  The parent
-is the message that covers most of the outermost quote; if nothing in there is known, the next
-inner level decides.
+is the message that covers most of the outermost quote; if less than half of that quote
+(``least_known``) is known, the next inner level decides.  So a greeting that many messages share
+links nothing by itself.
 
 Equal texts are told apart by what they answer, as a passage is also hashed together with the
 quote one level deeper above it, then by being the whole text of a message; else the latest counts.
@@ -37,8 +38,10 @@ MARKS = re.compile(r"(?:\s*>)*")
 #: What a hash stands for: a passage, a passage with the quote that it answers, all text of a message
 #: (of one that only quotes, the quote).
 PASSAGE, ANSWER, WHOLE = range(3)
-PASSAGES = "array<struct<level: int, kind: int, high: long, low: long, size: long>>"
-LINKS = "part int, message_id long, level int, high long, low long, parent_id long, state int"
+#: ``block`` is the number of the paragraph, from 1, negative for one of its lines and 0 for all text; ``share``
+#: is the part of the level's text that the passage makes up.
+PASSAGES = "array<struct<level: int, kind: int, high: long, low: long, block: int, size: long, share: double>>"
+LINKS = "part int, message_id long, level int, high long, low long, block int, share double, parent_id long, state int"
 #: States of a link: found, to be looked up in earlier partitions, and the last original of a partition.
 FOUND, OPEN, LAST = range(3)
 
@@ -57,19 +60,23 @@ def paragraphs(text: str) -> list[tuple[int, list[str]]]:
     return found
 
 
-def passages(text: str) -> list[tuple[int, int, int, int, int]]:
-    """``level, kind, high, low, size`` of each different passage; ``high`` and ``low`` are its hash."""
-    found, above = {}, {}
-
-    def add(level: int, kind: int, words: str, size: int) -> None:
-        key = level, kind, *struct.unpack("<qq", hashlib.blake2b(f"{kind} {words}".encode(errors="replace"), digest_size=16).digest())
-        found[key] = found.get(key, 0) + size
-
+def passages(text: str) -> list[tuple[int, int, int, int, int, int, float]]:
+    """``level, kind, high, low, block, size, share`` of each different passage; ``high`` and ``low`` are its hash."""
+    found, above, total = {}, {}, {}
     parts = paragraphs(text)
     for level, lines in parts:
-        words = " ".join(lines)
-        for passage in (words, *lines):  # a single line counts twice, as longer paragraphs do
-            add(level, PASSAGE, passage, len(passage))
+        total[level] = total.get(level, 0) + sum(map(len, lines))
+
+    def add(level: int, kind: int, words: str, size: int, block: int = 0, covers: int = 0) -> None:
+        key = level, kind, *struct.unpack("<qq", hashlib.blake2b(f"{kind} {words}".encode(errors="replace"), digest_size=16).digest()), block
+        before = found.get(key, (0, 0.0))
+        found[key] = before[0] + size, before[1] + covers / total.get(level, 1)
+
+    for block, (level, lines) in enumerate(parts, 1):
+        words, covers = " ".join(lines), sum(map(len, lines))
+        add(level, PASSAGE, words, len(words) * (2 if len(lines) == 1 else 1), block, covers)
+        for line in lines if len(lines) > 1 else []:  # a single line counted twice above, as longer paragraphs do
+            add(level, PASSAGE, line, len(line), -block, len(line))
         if level + 1 in above:
             add(level, ANSWER, f"{above[level + 1]}\n{words}", len(words))
         above[level] = words
@@ -77,8 +84,8 @@ def passages(text: str) -> list[tuple[int, int, int, int, int]]:
         of = lambda deep: " ".join(line for at, lines in parts if at == deep for line in lines)
         whole = of(level) or of(level + 1) and ">" + of(level + 1)
         if whole:
-            add(level, WHOLE, whole, len(whole))
-    return [(*key, size) for key, size in found.items()]
+            add(level, WHOLE, whole, len(whole), covers=total.get(level, 1))
+    return [(*key, size, share) for key, (size, share) in found.items()]
 
 
 def parse(messages: DataFrame, id_column: str, role: str, text: str) -> DataFrame:
@@ -108,34 +115,41 @@ def latest_originals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parent = np.where(here, ids[last], original or 0)
         state = np.where(here | carried, FOUND, OPEN)
         wanted = ~own & ((state == FOUND) | ((high == first[0]) & (low == first[1])))
-        yield rows[["message_id", "level", "high", "low"]].assign(part=part, parent_id=parent, state=state)[wanted]
+        yield rows[["message_id", "level", "high", "low", "block", "share"]].assign(part=part, parent_id=parent, state=state)[wanted]
         key, original = (high[-1], low[-1]), parent[-1] if state[-1] == FOUND else None
     if original is not None:
-        yield pd.DataFrame({"part": [part], "message_id": [0], "level": [0], "high": [key[0]], "low": [key[1]], "parent_id": [original], "state": [LAST]})
+        yield pd.DataFrame({"part": [part], "message_id": [0], "level": [0], "high": [key[0]], "low": [key[1]], "block": [0], "share": [0.0], "parent_id": [original], "state": [LAST]})
 
 
 def links(parsed: DataFrame) -> DataFrame:
-    """``message_id, level, parent_id``: for each quoted passage the latest earlier message that has it.
+    """``message_id, level, block, share, parent_id``: for each quoted passage the latest earlier message that has it.
 
     Quotes and originals are sorted together by hash and id over all tasks, so a text that very
     many messages share is split as well.  Where it goes on in the next partition, the last
     original of the partitions before is handed on.
     """
     keys = ["high", "low", "message_id", F.desc("level")]
-    rows = parsed.select("message_id", F.explode("passages").alias("p")).select("message_id", "p.level", "p.high", "p.low")
+    rows = parsed.select("message_id", F.explode("passages").alias("p")).select("message_id", "p.level", "p.high", "p.low", "p.block", "p.share")
     found = stored(rows.repartitionByRange(*keys).sortWithinPartitions(*keys).mapInPandas(latest_originals, LINKS), "quoted-passages")
     edges = found.where(F.col("state") != FOUND).select("part", "high", "low", F.when(F.col("state") == LAST, F.col("parent_id")).alias("last")).groupBy("part", "high", "low").agg(F.max("last").alias("last"))
     before = Window.partitionBy("high", "low").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     handed_on = edges.select("part", "high", "low", F.max("last").over(before).alias("earlier")).where("earlier is not null")
-    still_open = found.where(F.col("state") == OPEN).join(F.broadcast(handed_on), ["part", "high", "low"]).select("message_id", "level", F.col("earlier").alias("parent_id"))
-    return found.where(F.col("state") == FOUND).select("message_id", "level", "parent_id").unionByName(still_open)
+    still_open = found.where(F.col("state") == OPEN).join(F.broadcast(handed_on), ["part", "high", "low"]).select("message_id", "level", "block", "share", F.col("earlier").alias("parent_id"))
+    return found.where(F.col("state") == FOUND).select("message_id", "level", "block", "share", "parent_id").unionByName(still_open)
+
+
+def known_levels(found: DataFrame, least_known: float) -> DataFrame:
+    """``message_id, level, parents``: the quote levels of which enough is known, from the links of their passages."""
+    lines = F.sum(F.when(F.col("block") < 0, F.col("share")).otherwise(0.0))
+    whole = F.max(F.when(F.col("block") >= 0, F.col("share")).otherwise(0.0))
+    blocks = found.repartition("message_id").groupBy("message_id", "level", F.abs("block").alias("block")).agg(F.greatest(lines, whole).alias("known"), F.collect_set("parent_id").alias("parents"))
+    levels = blocks.groupBy("message_id", "level").agg(F.sum("known").alias("known"), F.array_distinct(F.flatten(F.collect_list("parents"))).alias("parents"))
+    return levels.where(F.col("known") >= least_known - 1e-9).drop("known")
 
 
-def answered(parsed: DataFrame) -> DataFrame:
+def answered(parsed: DataFrame, least_known: float = 0.5) -> DataFrame:
     """``message_id, parent_id``: the earlier message that each one answers, if known."""
-    seen = links(parsed).groupBy("message_id").agg(F.collect_set(F.struct("level", "parent_id")).alias("seen"))
-    outermost = seen.select("message_id", F.array_min("seen")["level"].alias("level"), "seen").select(
-        "message_id", "level", F.transform(F.filter("seen", lambda x: x["level"] == F.col("level")), lambda x: x["parent_id"]).alias("parents"))
+    outermost = known_levels(links(parsed), least_known).groupBy("message_id").agg(F.min(F.struct("level", "parents")).alias("m")).select("message_id", "m.*")
     quoted = stored(outermost, "quoted-messages")
     found = quoted.where(F.size("parents") == 1).select("message_id", F.col("parents")[0].alias("parent_id"))
     several = quoted.where(F.size("parents") > 1)
@@ -161,9 +175,9 @@ def roots(parents: DataFrame) -> DataFrame:
     return done.drop("moved")
 
 
-def conversations(messages: DataFrame, id_column: str = "message_id", role: str = "role", text: str = "text") -> DataFrame:
+def conversations(messages: DataFrame, id_column: str = "message_id", role: str = "role", text: str = "text", least_known: float = 0.5) -> DataFrame:
     parsed = stored(parse(messages, id_column, role, text), "parsed-messages")
-    placed = rank_within_groups(roots(answered(parsed)), ["root"], [("depth", "asc"), ("message_id", "asc")], "position")
+    placed = rank_within_groups(roots(answered(parsed, least_known)), ["root"], [("depth", "asc"), ("message_id", "asc")], "position")
     turn = F.concat(F.lit("<|"), F.col("role"), F.lit("|>\n"), F.col("text"), F.lit("\n"))
     return placed.join(parsed.select("message_id", "role", "text"), "message_id").select(
         F.col("root").alias("conversation_id"), "position", "message_id", "parent_id", "depth", "role", "text", turn.alias("turn"))
