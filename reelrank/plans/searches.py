@@ -113,11 +113,11 @@ def _rated(spark: SparkSession, tables_dir: str) -> DataFrame:
 def answer_search_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Best-rated movies per genre for every submitted search, each under its own filters and N.
 
-    The rated rows are stored once: requests with and without N read them separately.
+    The rated rows are stored once: requests with a small N and the others read them separately.
     """
     rows = reliable_checkpoint(_rated(spark, tables_dir))
     requests = tables.search_requests(spark, tables_dir)
-    ranked = rank_requests(request_matches(rows, requests, BEST_RATED_ORDER), BEST_RATED_ORDER, requests)
+    ranked = rank_requests(request_matches(rows, requests, BEST_RATED_ORDER))
     return ranked.select("request_id", "genre", "title", "year", "rating", "rank")
 
 
@@ -125,7 +125,7 @@ def newest_for_search_requests(spark: SparkSession, tables_dir: str) -> DataFram
     """Newest movies per genre for every submitted search, rated or not."""
     rows = reliable_checkpoint(clean_movies(tables.movie_catalog(spark, tables_dir)))
     requests = tables.search_requests(spark, tables_dir)
-    ranked = rank_requests(request_matches(rows, requests, NEWEST_ORDER), NEWEST_ORDER, requests)
+    ranked = rank_requests(request_matches(rows, requests, NEWEST_ORDER))
     return ranked.select("request_id", "genre", "rank", "title", "year")
 
 
