@@ -44,3 +44,19 @@ def test_sql_search_equals_dataframe_search(spark, pattern):
     via_sql = sorted(map(tuple, s.search_sql(spark, search).collect()))
     via_df = sorted(map(tuple, best_rated.project_best_rated(best_rated.best_rated(movies, ratings, search)).collect()))
     assert via_sql == via_df
+
+
+def test_long_answers_are_ranked_without_shuffling_them(spark):
+    from reelrank.operators.ranking import NEWEST_ORDER
+    from reelrank.operators.requests import rank_requests, request_matches
+    rows = spark.range(5000).selectExpr("id AS movie_id", "concat('t', id) AS title", "CAST(2000 + id % 2 AS INT) AS year", "'Drama' AS genre")
+    requests = spark.createDataFrame([(1, None, None, None, None, None), (2, "[05]$", "drama", 2000, 2000, 300), (3, None, "Drama", None, None, 3000)],
+                                     "request_id long, pattern string, genres string, year_from int, year_to int, n int")
+    answers = rank_requests(request_matches(rows, requests, NEWEST_ORDER))
+    plan = answers._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("posexplode") < plan.index("Exchange")
+    films = sorted(((2000 + k % 2, f"t{k}") for k in range(5000)), key=lambda film: (-film[0], film[1]))
+    ends = [film for film in films if film[0] == 2000 and film[1][-1] in "05"][:300]
+    want = {(r, k + 1, t) for r, found in ((1, films), (2, ends), (3, films[:3000])) for k, (_, t) in enumerate(found)}
+    got = [(r.request_id, r["rank"], r.title) for r in answers.collect()]
+    assert len(got) == len(want) and set(got) == want
