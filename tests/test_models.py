@@ -155,3 +155,13 @@ def test_recommendations_are_unseen_catalog_films(spark):
     per_user = recs.groupBy("user_id").agg(F.count("*").alias("n"), F.countDistinct("movie_id").alias("d"))
     assert per_user.where((F.col("n") != F.col("d")) | (F.col("n") > 10)).count() == 0
     assert per_user.count() == ratings.select("user_id").distinct().count()
+
+
+def test_distinct_counts_hold_no_sketch_for_small_groups(spark):
+    from reelrank.operators.estimates import approx_distinct_by
+    rows = spark.range(120_000).selectExpr("IF(id < 100000, 0, id DIV 10) AS movie_id", "IF(id < 100000, id DIV 2, id) AS user_id")
+    found = approx_distinct_by(rows, ["movie_id"], "user_id", "raters")
+    assert "approx_count_distinct" not in found._jdf.queryExecution().executedPlan().toString()
+    got = {r.movie_id: r.raters for r in found.collect()}
+    assert abs(got.pop(0) - 50_000) < 2_500
+    assert len(got) == 2000 and all(abs(n - 10) <= 2 for n in got.values())
