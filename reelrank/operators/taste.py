@@ -25,6 +25,11 @@ def recommend(likes: DataFrame, seen: DataFrame, n: int = 10) -> DataFrame:
     partners = most_similar(likes, PARTNERS).select("item", "similar", "similarity")
     people = likes.groupBy(F.col("item").alias("similar")).agg(F.count("*").alias("people"))
     weighed = partners.join(people, "similar").select("item", "similar", (F.col("similarity") * F.pow("people", F.lit(POPULARITY))).alias("weight"))
-    scores = likes.join(weighed, "item").groupBy("person", F.col("similar").alias("item")).agg(F.sum("weight").alias("score"))
-    unseen = scores.join(seen, ["person", "item"], "left_anti").withColumn("score", F.round("score", 9))
+    # An item's partners travel as one list, to the person's other lists and what the person has seen.
+    lists = weighed.groupBy("item").agg(F.collect_list("similar").alias("items"), F.collect_list("weight").alias("weights"))
+    known = seen.select("person", F.array("item").alias("items"), F.array(F.lit(None).cast("double")).alias("weights"))
+    said = likes.join(lists, "item").select("person", "items", "weights").unionByName(known).repartition("person")
+    each = said.select("person", F.explode(F.arrays_zip("items", "weights")).alias("one")).select("person", F.col("one.items").alias("item"), F.col("one.weights").alias("weight"))
+    scores = each.groupBy("person", "item").agg(F.sum("weight").alias("score"), F.count_if(F.col("weight").isNull()).alias("seen"))
+    unseen = scores.where("seen = 0").select("person", "item", F.round("score", 9).alias("score"))
     return top_n_per_group(unseen, ["person"], (("score", "desc"), ("item", "asc")), n).select("person", "rank", "item", "score")

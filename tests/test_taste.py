@@ -1,5 +1,7 @@
 """Recommendations and genre suggestions on what was held out."""
 
+import re
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -55,3 +57,12 @@ def test_every_untagged_film_gets_genres(spark, which):
     d = tables_dir(which)
     untagged = tables.club_films(spark, d).where("genres IS NULL OR genres = '(no genres listed)'").select("film_id").distinct().count()
     assert club.suggest_club_genres(spark, d).count() == 3 * untagged > 0
+
+
+def test_scores_are_added_up_where_a_person_is(spark):
+    # Two made-up people like films 1 and 2, one of them film 3 too.
+    likes = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (2, 3)], "person long, item long")
+    found = recommend(likes, likes)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(person#\d+L?, item#", plan)
+    assert [(r.person, r["rank"], r.item) for r in found.collect()] == [(1, 1, 3)]
