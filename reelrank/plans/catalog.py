@@ -131,13 +131,18 @@ def movie_means_from(sums: DataFrame) -> DataFrame:
 
 # Ratings on the usual scale: half stars from 0.5 to 5.0.
 HALF_STAR_SCALE = [x / 2 for x in range(1, 11)]
+#: Ratings that one task of the quality report groups, on average.
+GROUPED_ROWS = 1_000_000
 
 
 def rating_quality(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
     """One-row validation summary of landed ratings."""
     on_scale = F.col("rating").cast("double").isin(HALF_STAR_SCALE)
     bad_time = F.col("rated_at").isNull() | ~F.col("rated_at").rlike(r"^[0-9]+\z")
-    copies = ratings.groupBy("user_id", "movie_id", "rating", "rated_at").agg(F.count(F.lit(1)).alias("_copies"))
+    # Few ratings are copies, so they are dealt out once, before any grouping, to as many tasks as they need.
+    tasks = max(int(ratings.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-ratings.count() // GROUPED_ROWS))
+    dealt = ratings.repartition(tasks, "user_id", "movie_id")
+    copies = dealt.groupBy("user_id", "movie_id", "rating", "rated_at").agg(F.count(F.lit(1)).alias("_copies"))
     flagged = copies.select(
         "user_id", "movie_id", "rating", "_copies",
         F.when(F.col("rating").isNotNull() & ~on_scale, F.col("_copies")).otherwise(0).alias("_off"),
@@ -149,7 +154,8 @@ def rating_quality(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("rating").isNull(), F.col("_copies")).otherwise(0)).alias("_null_rating"),
         F.sum("_off").alias("_off"),
         F.sum("_bad_time").alias("_bad_time"),
-        F.countDistinct("rating").alias("_ratings"),
+        # Unlike a distinct count, this needs no row for each rating of a pair.
+        (F.min("rating") < F.max("rating")).alias("_differ"),
     )
     has_movie = F.col("movie_id").isNotNull()
     # One row per movie before the catalog lookup, so a hot movie is a single row there.
@@ -157,7 +163,7 @@ def rating_quality(ratings: DataFrame, catalog: DataFrame) -> DataFrame:
         F.sum("_rows").alias("_rows"), F.sum("_distinct_rows").alias("_distinct_rows"),
         F.sum("_null_rating").alias("_null_rating"), F.sum("_off").alias("_off"),
         F.sum("_bad_time").alias("_bad_time"),
-        F.count(F.when(has_movie & (F.col("_ratings") >= 2), True)).alias("_rerated"),
+        F.count(F.when(has_movie & F.col("_differ"), True)).alias("_rerated"),
     )
     known = catalog_ids(catalog).withColumn("_known", F.lit(True))
     movies = movies.join(known, "movie_id", "left")

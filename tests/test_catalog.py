@@ -38,3 +38,15 @@ def test_matches_result_sql(spark, job, sql, which):
 def test_other_year_rules_end_to_end(spark, job, sql, which):
     d = tables_dir(which)
     assert_same_rows(job(spark, d), sql, d)
+
+
+def test_ratings_are_dealt_out_by_their_number(spark, monkeypatch):
+    from reelrank.plans import catalog
+    monkeypatch.setattr(catalog, "GROUPED_ROWS", 10)
+    ratings = spark.range(1000).selectExpr("id % 50 AS user_id", "id % 7 AS movie_id", "CAST(id % 3 + 1 AS DECIMAL(5,2)) AS rating", "'5' AS rated_at")
+    films = spark.createDataFrame([(k, "t", "Drama") for k in range(7)], "movie_id long, title_year string, genres string")
+    report = catalog.rating_quality(ratings, films)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("hashpartitioning(user_id") == 1 and ", 100)" in plan
+    found = report.first()
+    assert (found.total_rows, found.repeated_rows, found.rerated_pairs) == (1000, 0, 350)
