@@ -1,7 +1,7 @@
 """Which films entered or left each genre's best-rated list, month by month.
 
 A film's mean only changes in months that bring ratings, so its state is kept as spans of months.
-The spans are unfolded over the months of the data just before each list is cut to its top rows.
+The spans are unfolded only over those months in which the film may be on a list.
 """
 
 from __future__ import annotations
@@ -18,6 +18,9 @@ from reelrank.plans.current import text_time_sql
 from reelrank.session import reliable_checkpoint
 from reelrank.sources import tables
 
+#: Steps of a rating point by which films are counted before any are sorted.
+STEPS = 20
+
 
 def monthly_means(ratings: DataFrame) -> DataFrame:
     """``movie_id, rating, since, until``: the mean of all ratings so far, and the months that end with it.
@@ -33,11 +36,35 @@ def monthly_means(ratings: DataFrame) -> DataFrame:
     return months.select("movie_id", mean.alias("rating"), "since", F.lead("since").over(order).alias("until"))
 
 
+def lowest_steps(spans: DataFrame, n: int) -> DataFrame:
+    """``genre, first, steps``: the lowest step of ratings that the n best films of a genre need, for each month from ``first`` on.
+
+    A span counts once where it begins and once where it ends, not in each of its months. Months
+    with fewer than n films have step -1.
+    """
+    ends = F.explode(F.array(F.struct(F.col("since").alias("month"), F.lit(1).alias("films")), F.struct(F.col("until").alias("month"), F.lit(-1).alias("films")))).alias("end")
+    ended = spans.select("genre", "step", ends).groupBy("genre", "step", "end.month").agg(F.sum("end.films").alias("films"))
+    order = Window.partitionBy("genre", "step").orderBy("month")
+    there = ended.select("genre", "step", F.sum("films").over(order).alias("films"), "month", F.lead("month").over(order).alias("next")).where("films > 0")
+    monthly = there.select("genre", "step", "films", F.explode(F.sequence("month", F.col("next") - 1)).alias("month"))
+    best_first = Window.partitionBy("genre", "month").orderBy(F.desc("step"))
+    counted = monthly.withColumn("so_far", F.sum("films").over(best_first))
+    lowest = counted.groupBy("genre", "month").agg(F.coalesce(F.max(F.when(F.col("so_far") >= n, F.col("step"))), F.lit(-1)).alias("step"))
+    return lowest.groupBy("genre").agg(F.min("month").alias("first"), F.sort_array(F.collect_list(F.struct("month", "step")))["step"].alias("steps"))
+
+
+def contenders(spans: DataFrame, n: int) -> DataFrame:
+    """The rows of ``spans``, once for each ``month`` in which they reach the lowest step of their genre's n best."""
+    # One row for each genre, with a number for each month.
+    met = spans.join(F.broadcast(lowest_steps(spans, n)), "genre")
+    months = F.filter(F.sequence("since", F.col("until") - 1), lambda month: F.col("step") >= F.get("steps", month - F.col("first")))
+    return met.select("movie_id", "rating", "title", "year", "genre", F.explode(months).alias("month"))
+
+
 def monthly_lists(movies: DataFrame, means: DataFrame, last: int, n: int) -> DataFrame:
-    """``month, genre, movie_id, rank, title``: the n best-rated films of each genre at each month's end."""
-    spans = means.join(movies, "movie_id")
-    months = F.explode(F.sequence("since", F.coalesce("until", F.lit(last + 1)) - 1)).alias("month")
-    return top_n_per_group(spans.select("*", months), ["month", "genre"], BEST_RATED_ORDER, n).select("month", "genre", "movie_id", "rank", "title")
+    """``month, genre, movie_id, rank, title, rating``: the n best-rated films of each genre at each month's end."""
+    spans = means.join(movies, "movie_id").withColumn("until", F.coalesce("until", F.lit(last + 1))).withColumn("step", F.floor(F.col("rating") * STEPS).cast("int"))
+    return top_n_per_group(contenders(spans, n), ["month", "genre"], BEST_RATED_ORDER, n).select("month", "genre", "movie_id", "rank", "title", "rating")
 
 
 def list_changes(movies: DataFrame, ratings: DataFrame, n: int = TOP_N) -> DataFrame:
@@ -45,13 +72,15 @@ def list_changes(movies: DataFrame, ratings: DataFrame, n: int = TOP_N) -> DataF
     means = reliable_checkpoint(monthly_means(ratings))
     last = means.agg(F.max("since")).first()[0] or 0
     lists = reliable_checkpoint(monthly_lists(movies, means, last, n))
-    before = lists.withColumn("month", F.col("month") + 1).where(F.col("month") <= last)
+    before = lists.drop("rating").withColumn("month", F.col("month") + 1).where(F.col("month") <= last)
     key = ["month", "genre", "movie_id"]
-    changed = lists.join(before, key, "left_anti").withColumn("change", F.lit("entered")).unionByName(
-        before.join(lists, key, "left_anti").withColumn("change", F.lit("left")))
+    entered = lists.join(before, key, "left_anti").withColumn("change", F.lit("entered"))
+    # At most n films leave a list in a month, however many films there are.
+    left = F.broadcast(before.join(lists, key, "left_anti").withColumn("change", F.lit("left")))
     at_end = (F.col("month") >= F.col("since")) & (F.col("until").isNull() | (F.col("month") < F.col("until")))
+    changed = entered.unionByName(means.join(left, "movie_id").where(at_end).drop("since", "until"))
     first_day = F.make_date(F.floor(F.col("month") / 12).cast("int"), (F.col("month") % 12 + 1).cast("int"), F.lit(1))
-    return changed.join(means, "movie_id").where(at_end).select(first_day.alias("month"), "genre", "movie_id", "change", "rank", "title", "rating")
+    return changed.select(first_day.alias("month"), "genre", "movie_id", "change", "rank", "title", "rating")
 
 
 def best_rated_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

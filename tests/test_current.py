@@ -32,6 +32,16 @@ def test_best_rated_changes(spark, which):
     assert_same_rows(changes.best_rated_changes(spark, d), changes.BEST_RATED_CHANGES_SQL, d)
 
 
+def test_only_films_near_the_top_are_sorted_for_a_month(spark):
+    spans = spark.range(2000).selectExpr("id AS movie_id", "CAST(id % 500 AS DOUBLE) / 100 AS rating", "concat('t', id) AS title", "2000 AS year", "'Drama' AS genre",
+                                         "CAST(id % 3 AS INT) AS since", "50 AS until", "CAST(floor(id % 500 / 5) AS INT) AS step")
+    rows = [(r.month, r.rating) for r in changes.contenders(spans, 10).collect()]
+    assert len(rows) < 50 * 40
+    for month in range(50):
+        best = sorted((k % 500 / 100 for k in range(2000) if k % 3 <= month), reverse=True)[:10]
+        assert sorted((rating for at, rating in rows if at == month), reverse=True)[:10] == best
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_suggestions_equal_plain_lists(spark, which):
     d = tables_dir(which)
