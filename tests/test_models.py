@@ -165,3 +165,19 @@ def test_distinct_counts_hold_no_sketch_for_small_groups(spark):
     got = {r.movie_id: r.raters for r in found.collect()}
     assert abs(got.pop(0) - 50_000) < 2_500
     assert len(got) == 2000 and all(abs(n - 10) <= 2 for n in got.values())
+
+
+def test_sweeps_read_lists_of_bounded_length(spark):
+    from reelrank.operators import biases
+    # One made-up movie is rated by everyone, the others by few.
+    rated = spark.range(3000).selectExpr("id % 1000 AS user_id", "IF(id < 1000, 0, id % 70 + 1) AS movie_id", "CAST(id % 5 + 1 AS DECIMAL(5,2)) AS rating")
+    movies, users = biases.rating_totals(rated, "movie_id", 3.0, 100), biases.rating_totals(rated, "user_id", 3.0, 100)
+    lists = biases.rated_lists(rated, movies, "movie_id", "user_id")
+    sizes = [len(r.rated) for r in lists.where("movie_id = 0").collect()]
+    assert len(sizes) == 10 and sum(sizes) == 1000 and max(sizes) < 200
+    assert lists.count() == 80
+    offsets = biases.next_offsets(users, "user_id", 10.0, lists, movies.withColumn("offset", F.col("movie_id") / 100), "movie_id")
+    want = {}
+    for r in rated.collect():
+        want[r.user_id] = want.get(r.user_id, 0) + float(r.rating) - 3.0 - r.movie_id / 100
+    assert {r.user_id: r.offset for r in offsets.collect()} == pytest.approx({user: total / 13 for user, total in want.items()})
