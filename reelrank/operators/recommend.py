@@ -17,6 +17,9 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.ranking import rank_within_groups
 
+#: Films up to this number are sent to every task.
+SMALL = 200_000
+
 
 def global_film_ranks(films: DataFrame, movie_biases: DataFrame) -> DataFrame:
     """``movie_id, movie_bias, grank``: catalog films ranked by offset desc, then id."""
@@ -26,13 +29,23 @@ def global_film_ranks(films: DataFrame, movie_biases: DataFrame) -> DataFrame:
     return ranked.select("movie_id", "movie_bias", F.col("grank").cast("long").alias("grank"))
 
 
+def seen_near_the_top(ratings: DataFrame, ranks: DataFrame, n: int) -> DataFrame:
+    """``user_id, movie_id, grank``: the seen films that can have fewer than ``n`` unseen ones before them.
+
+    Such a film ranks below ``n`` plus the number of films that its user has seen, so no film from
+    ``n`` plus the most ratings of any user on is needed.
+    """
+    most = ratings.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    top = ranks.where(F.col("grank") < n + most).select("movie_id", "grank")
+    return ratings.select("user_id", "movie_id").join(F.broadcast(top) if most < SMALL else top, "movie_id").distinct()
+
+
 def recommend_unseen(ratings: DataFrame, films: DataFrame, mu: float, movie_biases: DataFrame,
                      user_biases: DataFrame, n: int = 10) -> DataFrame:
     """``user_id, rank, movie_id, predicted`` for the ``n`` best unseen films of every rater."""
     ranks = global_film_ranks(films.select("movie_id").distinct(), movie_biases)
     total = ranks.agg(F.max("grank")).first()[0] or 0
-    seen = (ratings.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id").distinct()
-            .join(ranks.select("movie_id", "grank"), "movie_id"))
+    seen = seen_near_the_top(ratings, ranks, n)
     positioned = rank_within_groups(seen, ["user_id"], (("grank", "asc"),), "j")
     before = positioned.select("user_id", (F.col("grank") - F.col("j")).alias("d")).where(F.col("d") < n)
     # A seen film with d unseen films before it shifts every unseen ordinal k > d by one.

@@ -167,6 +167,13 @@ def test_distinct_counts_hold_no_sketch_for_small_groups(spark):
     assert len(got) == 2000 and all(abs(n - 10) <= 2 for n in got.values())
 
 
+def test_seen_films_far_down_are_not_sorted(spark):
+    from reelrank.operators.recommend import seen_near_the_top
+    ratings = spark.range(1000).selectExpr("id % 100 AS user_id", "id AS movie_id")
+    ranks = spark.range(1000).selectExpr("id AS movie_id", "id + 1 AS grank")
+    assert {r.movie_id for r in seen_near_the_top(ratings, ranks, 10).collect()} == set(range(19))
+
+
 def test_sweeps_read_lists_of_bounded_length(spark):
     from reelrank.operators import biases
     # One made-up movie is rated by everyone, the others by few.
