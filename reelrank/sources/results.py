@@ -21,7 +21,8 @@ def replace_single_file(df: DataFrame, source: str, name: str, fields: list[str]
     """
     spark = df.sparkSession
     database = store.ensure_database(spark, store.store_for(source, "reelrank_results"))
-    table = store.ensure_table(spark, database, name, "line STRING", using="text")
+    # Defined anew, as the session may have had another work folder before.
+    table = store.recreate_table(spark, database, name, "line STRING", using="text")
     single_part(df, fields, order, sep).write.insertInto(table, overwrite=True)
     path = f"{store.database_path(spark, database)}/{name}"
     return read_result(spark, path, schema, sep), path

@@ -29,6 +29,17 @@ def test_result_is_replaced(spark):
     assert [r.genre for r in rows] == sorted(r.genre for r in rows)
 
 
+def test_result_follows_the_work_folder(spark, scratch_dir):
+    d, before = tables_dir("sf0.001"), spark.conf.get("spark.reelrank.workDir")
+    _, first = best_rated.deliver_top_rated(spark, d)
+    spark.conf.set("spark.reelrank.workDir", scratch_dir)
+    try:
+        rows, path = best_rated.deliver_top_rated(spark, d)
+        assert path.startswith(scratch_dir) and lines_of(path) == lines_of(first) and len(rows.collect()) > 0
+    finally:
+        spark.conf.set("spark.reelrank.workDir", before)
+
+
 @pytest.mark.parametrize("which", ["sf0.01", "odd"])
 def test_csv_views(spark, scratch_dir, which):
     d = tables_dir(which)
