@@ -2,18 +2,24 @@
 
 Two items are compared by the number of people who like both.  Someone who likes k items adds
 to k * k / 2 pairs, so very active people must not be left to one task: their items are cut into
-blocks, and each pair of blocks is dealt out on its own.  Counts are added up before the shuffle.
+blocks, and each pair of blocks is dealt out on its own.
+
+Most pairs have only a few people in common, so adding up before a shuffle saves little.  Pairs are
+therefore never shuffled: each item belongs to a group, and lists of items go to the groups of the
+items they are liked with.  There all pairs of an item meet, are counted and cut to the best.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.ranking import top_n_per_group
 
 #: Items of one person in a block, on average; a task gets pairs of at most two blocks at once.
 BLOCK = 256
+#: Pairs that a group counts in memory, on average.
+PAIRS = 1_000_000
 
 
 def block_pairs(likes: DataFrame, block: int = BLOCK) -> DataFrame:
@@ -29,22 +35,44 @@ def block_pairs(likes: DataFrame, block: int = BLOCK) -> DataFrame:
     return met.repartition("person", "block", "other").select("items", "others", (F.col("block") == F.col("other")).alias("same"))
 
 
+def item_groups(likes: DataFrame) -> int:
+    """Into how many groups the items are dealt, so that each counts a bounded number of pairs."""
+    pairs = likes.groupBy("person").count().agg(F.sum(F.col("count") * F.col("count"))).first()[0] or 0
+    return max(int(likes.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-pairs // PAIRS))
+
+
+def partners(likes: DataFrame, block: int = BLOCK) -> DataFrame:
+    """``group, item, people, similar, others, common`` for all two items that someone likes both of, in both directions.
+
+    ``people`` and ``others`` like the one and the other item.  The rows of an item lie in one task, that of its ``group``.
+    """
+    groups = item_groups(likes)
+
+    def group_of(item: Column) -> Column:
+        return F.pmod(F.xxhash64(item["item"]), F.lit(groups)).cast("int")
+
+    liked = likes.groupBy("item").agg(F.count("*").cast("int").alias("people"))
+    sized = likes.join(liked, "item").select("person", F.struct("item", "people").alias("item"))
+    met = block_pairs(sized, block)
+    sides = F.when(F.col("same"), F.array(F.struct("items", "others"))).otherwise(
+        F.array(F.struct("items", "others"), F.struct(F.col("others").alias("items"), F.col("items").alias("others"))))
+    each = met.select(F.explode(sides).alias("side")).select("side.*")
+    dealt = each.select(F.explode(F.array_distinct(F.transform("items", group_of))).alias("group"), "items", "others").select(
+        "group", F.filter("items", lambda item: group_of(item) == F.col("group")).alias("items"),
+        # Two plain lists take a third of the room of a list of pairs.
+        F.col("others.item").alias("similar"), F.col("others.people").alias("others")).repartition(groups, "group")
+    pairs = dealt.select("group", F.explode("items").alias("own"), "similar", "others").select(
+        "group", "own.*", F.explode(F.arrays_zip("similar", "others")).alias("other")).select("group", "item", "people", "other.*")
+    return pairs.where("item != similar").groupBy("group", "item", "people", "similar", "others").agg(F.count("*").alias("common"))
+
+
 def common_likes(likes: DataFrame, block: int = BLOCK) -> DataFrame:
     """``a, b, common`` for all items ``a < b`` that someone likes both of."""
-    pairs = block_pairs(likes, block).select(F.explode("items").alias("x"), "others", "same").select("x", F.explode("others").alias("y"), "same")
-    once = pairs.where((F.col("x") < F.col("y")) | (~F.col("same") & (F.col("x") != F.col("y"))))
-    return once.groupBy(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).agg(F.count("*").alias("common"))
+    return partners(likes, block).where("item < similar").select(F.col("item").alias("a"), F.col("similar").alias("b"), "common")
 
 
 def most_similar(likes: DataFrame, n: int, block: int = BLOCK) -> DataFrame:
     """``item, rank, similar, common, similarity``: for each item the n with the largest share of common people."""
-    liked = likes.groupBy("item").agg(F.count("*").alias("people"))
-    sized = (
-        common_likes(likes, block)
-        .join(liked.select(F.col("item").alias("a"), F.col("people").alias("n_a")), "a")
-        .join(liked.select(F.col("item").alias("b"), F.col("people").alias("n_b")), "b")
-        .select("a", "b", "common", (F.col("common") / (F.col("n_a") + F.col("n_b") - F.col("common"))).alias("similarity"))
-    )
-    both = sized.select(F.explode(F.array(F.struct(F.col("a").alias("item"), F.col("b").alias("similar")), F.struct(F.col("b").alias("item"), F.col("a").alias("similar")))).alias("p"), "common", "similarity")
-    ranked = top_n_per_group(both.select("p.*", "common", "similarity"), ["item"], (("similarity", "desc"), ("similar", "asc")), n)
+    similarity = F.col("common") / (F.col("people") + F.col("others") - F.col("common"))
+    ranked = top_n_per_group(partners(likes, block).withColumn("similarity", similarity), ["group", "item"], (("similarity", "desc"), ("similar", "asc")), n)
     return ranked.select("item", "rank", "similar", "common", "similarity")

@@ -28,3 +28,10 @@ def test_active_person_is_split(spark):
                 if a < b:
                     want[a, b] = want.get((a, b), 0) + 1
     assert got == want
+
+
+def test_pairs_are_not_shuffled(spark):
+    likes = spark.createDataFrame([(p, i) for p in range(20) for i in range(p, p + 9)], "person long, item long")
+    plan = similar.most_similar(likes, 10)._jdf.queryExecution().executedPlan().toString().splitlines()
+    made = next(k for k, line in enumerate(plan) if "Generate explode(" in line)
+    assert not [line for line in plan[:made] if "Exchange" in line]
