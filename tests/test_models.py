@@ -188,3 +188,29 @@ def test_sweeps_read_lists_of_bounded_length(spark):
     for r in rated.collect():
         want[r.user_id] = want.get(r.user_id, 0) + float(r.rating) - 3.0 - r.movie_id / 100
     assert {r.user_id: r.offset for r in offsets.collect()} == pytest.approx({user: total / 13 for user, total in want.items()})
+
+
+def test_sweeps_move_sums_of_cells_and_no_ratings(spark):
+    from reelrank.operators import biases
+    # 200 made-up users rate 100 movies each, in an order that spreads every user over all tasks.
+    rated = spark.range(20_000).selectExpr("id % 200 AS user_id", "id DIV 200 AS movie_id", "CAST(id % 5 + 1 AS DECIMAL(5,2)) AS rating")
+    movies, users = biases.rating_totals(rated, "movie_id", 3.0), biases.rating_totals(rated, "user_id", 3.0)
+    lists = biases.rated_lists(rated, movies, "movie_id", "user_id", biases.GROUPS)
+    assert {r.n for r in lists.groupBy("movie_id").agg(F.countDistinct("cell").alias("n")).collect()} == {biases.GROUPS["user_id"]}
+    assert {r.n for r in lists.select("cell", F.explode("rated").alias("user_id")).groupBy("user_id").agg(F.countDistinct("cell").alias("n")).collect()} == {biases.GROUPS["movie_id"]}
+    spark.conf.set(biases.ALL_KEYS, "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        offsets = biases.next_offsets(users, "user_id", 10.0, lists, movies.withColumn("offset", F.col("movie_id") / 100), "movie_id", biases.GROUPS)
+        plan = offsets._jdf.queryExecution().executedPlan().toString().split("\n")
+    finally:
+        spark.conf.unset(biases.ALL_KEYS)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan = next(k for k, line in enumerate(plan) if "InMemoryTableScan" in line)
+    join = max(k for k, line in enumerate(plan[:scan]) if "Join" in line)
+    assert not any("Exchange" in line for line in plan[join:scan])
+    want = {}
+    for r in rated.collect():
+        want[r.user_id] = want.get(r.user_id, 0) + float(r.rating) - 3.0 - r.movie_id / 100
+    assert {r.user_id: r.offset for r in offsets.collect()} == pytest.approx({user: total / 110 for user, total in want.items()})
+    lists.unpersist()
